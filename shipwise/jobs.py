@@ -138,7 +138,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh full-refresh load of the export (a new committed run)."""
     root, fp = L.warehouse_root(spark, _export(data_dir))
-    return L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp)
+    counts = L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp)
+    L.forget_resolved(spark, _export(data_dir))
+    return counts
 
 
 def monthly_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

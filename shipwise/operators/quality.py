@@ -95,42 +95,46 @@ def profile_order_export(raw: DataFrame) -> DataFrame:
 def check_constraints(t: Tables) -> DataFrame:
     """Breaches of every declared rule of the seven tables: primary keys,
     the unique shipping order id, the two checks, the six foreign keys and
-    every NOT NULL column.  One row per rule, zero counts included."""
+    every NOT NULL column.  One row per rule, zero counts included.
+
+    Each table is read by one aggregation for its checks and NOT NULL
+    columns, one grouping per key, and one anti-join per foreign key.
+    """
     parts: list[DataFrame] = []
 
-    def rule(table: str, kind: str, column: str, count_df: DataFrame) -> None:
-        parts.append(count_df.select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("rule"), F.lit(column).alias("columns"),
-            F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
+    def rules(table: str, counts: DataFrame, items: list[tuple[str, str, str]]) -> None:
+        # counts is one row; items name (rule, column, field of counts)
+        rows = F.explode(F.array(*[
+            F.struct(F.lit(r).alias("rule"), F.lit(c).alias("columns"),
+                     F.coalesce(F.col(f), F.lit(0)).cast("bigint").alias("violations"))
+            for r, c, f in items]))
+        parts.append(counts.select(rows.alias("x")).select(
+            F.lit(table).alias("table_name"), "x.rule", "x.columns", "x.violations"))
 
     def repeated(df: DataFrame, col: str) -> DataFrame:
         per = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        return per.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("violations"))
+        return per.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("v"))
 
+    checks = {"products": ("product_price", F.col("product_price") < 0),
+              "order_items": ("quantity", F.col("quantity") <= 0)}
     for name in ["categories", "departments", "customers", "products", "orders", "order_items", "shipping"]:
-        rule(name, "primary_key", "id", repeated(t[name], "id"))
-    rule("shipping", "unique", "order_id", repeated(t["shipping"], "order_id"))
-    rule("products", "check", "product_price",
-         t["products"].agg(F.count_if(F.col("product_price") < 0).alias("violations")))
-    rule("order_items", "check", "quantity",
-         t["order_items"].agg(F.count_if(F.col("quantity") <= 0).alias("violations")))
-
-    def orphans(child: str, col: str, parent: str) -> None:
-        keys = t[parent].select(F.col("id").alias(col)).distinct()
+        rules(name, repeated(t[name], "id"), [("primary_key", "id", "v")])
+        if name == "shipping":
+            rules(name, repeated(t[name], "order_id"), [("unique", "order_id", "v")])
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in NOT_NULL_COLUMNS[name]]
+        items = [("not_null", c, f"nn_{c}") for c in NOT_NULL_COLUMNS[name]]
+        if name in checks:
+            col, failing = checks[name]
+            aggs.append(F.count_if(failing).alias("ck"))
+            items.insert(0, ("check", col, "ck"))
+        rules(name, t[name].agg(*aggs), items)
+
+    for child, col, parent in [("products", "category_id", "categories"), ("products", "department_id", "departments"),
+                               ("orders", "customer_id", "customers"), ("order_items", "order_id", "orders"),
+                               ("order_items", "product_id", "products"), ("shipping", "order_id", "orders")]:
+        keys = t[parent].select(F.col("id").alias(col))
         missing = t[child].where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        rule(child, "foreign_key", col, missing.agg(F.count(F.lit(1)).alias("violations")))
-
-    orphans("products", "category_id", "categories")
-    orphans("products", "department_id", "departments")
-    orphans("orders", "customer_id", "customers")
-    orphans("order_items", "order_id", "orders")
-    orphans("order_items", "product_id", "products")
-    orphans("shipping", "order_id", "orders")
-
-    for name, cols in NOT_NULL_COLUMNS.items():
-        counts = t[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            rule(name, "not_null", c, counts.select(F.col(c).alias("violations")))
+        rules(child, missing.agg(F.count(F.lit(1)).alias("v")), [("foreign_key", col, "v")])
 
     out = parts[0]
     for p in parts[1:]:

@@ -107,6 +107,11 @@ def written_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+# Resolved warehouse folders, per Spark application and export input.  The
+# input is fingerprinted once per application; a new load replaces the entry.
+_RESOLVED: dict[tuple[str, str], tuple[str, str]] = {}
+
+
 def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
     """The warehouse folder for one export input (below the shared
     checkpoint folder) and the input's fingerprint."""
@@ -117,12 +122,21 @@ def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
 def ensure_warehouse(spark: SparkSession, export_path: str) -> tuple[str, str]:
     """Load the export at ``export_path`` unless a committed load of the
     same input exists; returns the run folder and the root."""
+    key = (spark.sparkContext.applicationId, export_path)
+    if key in _RESOLVED:
+        return _RESOLVED[key]
     root, fp = warehouse_root(spark, export_path)
     run_id = WH.latest_run(spark, root, fp)
     if run_id is None:
         load_order_export(spark, read_order_export(spark, export_path), root, fp)
         run_id = WH.latest_run(spark, root, fp)
-    return WH.run_dir(root, run_id), root
+    _RESOLVED[key] = (WH.run_dir(root, run_id), root)
+    return _RESOLVED[key]
+
+
+def forget_resolved(spark: SparkSession, export_path: str) -> None:
+    """Drop the remembered folder so the next lookup finds the newest run."""
+    _RESOLVED.pop((spark.sparkContext.applicationId, export_path), None)
 
 
 def warehouse_tables(spark: SparkSession, export_path: str) -> dict[str, DataFrame]:

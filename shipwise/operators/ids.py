@@ -13,7 +13,10 @@ def assign_dense_ids(df: DataFrame, key: str, id_col: str = "id", n_buckets: int
     numbered within their bucket by a window partitioned by bucket, and each
     bucket adds the number of rows in all lower buckets.  The per-bucket
     table has at most ``n_buckets`` rows, which bounds what is broadcast.
+    The input is read three times (range, bucket sizes, numbering), so it
+    is first checkpointed to the shared checkpoint folder.
     """
+    df = df.checkpoint(eager=True)
     bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double") / F.lit(n_buckets)
     bucket = F.floor((F.col(key) - F.col("_lo")).cast("double") / width).cast("bigint")

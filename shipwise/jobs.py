@@ -127,9 +127,16 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     the loaded warehouse, and returns the report."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
     first = f"{folder}/{L.REPORTS}/first_built"
-    WH.write_tables(L.first_built_tables(_staged(spark, data_dir)), first)
+    staged = _staged(spark, data_dir)
+    stage = _stage(spark, data_dir)
+    # customers, products, departments, orders and shipping as first built
+    # are what the load already wrote; categories and lines are rebuilt
+    # without the load rules
+    WH.write_tables({"categories": N.build_categories(staged),
+                     "order_items": N.build_order_items(staged, stage["orders"])}, first)
+    tables = {**stage, **WH.read_tables(spark, first, ["categories", "order_items"])}
     report = f"{folder}/{L.REPORTS}/constraint_check"
-    Q.check_constraints(WH.read_tables(spark, first)).write.mode("overwrite").parquet(report)
+    Q.check_constraints(tables).write.mode("overwrite").parquet(report)
     return spark.read.parquet(report)
 
 

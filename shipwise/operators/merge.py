@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.functions import is_blank, lenient_int
@@ -21,11 +21,13 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     keep only the rows of the highest batch carrying it; rows with a blank
     item id are kept from every batch.
 
-    The window is partitioned by item id, which holds a handful of rows
-    (one line and its re-sends), so no partition grows with the data.
+    The highest batch per id is a partially aggregated ``max`` joined back
+    on (id, batch), so even an id shared by a large share of the rows (junk
+    ids all read as 0) is reduced map-side and split by adaptive skew-join
+    handling rather than landing whole in one window partition.
     """
     blank = is_blank("order_item_id")
     keyed = rows.where(~blank).withColumn("_item", lenient_int("order_item_id"))
-    top = F.max(BATCH).over(Window.partitionBy("_item"))
-    kept = keyed.withColumn("_top", top).where(F.col(BATCH) == F.col("_top")).drop("_item", "_top")
+    top = keyed.groupBy("_item").agg(F.max(BATCH).alias(BATCH))
+    kept = keyed.join(top, ["_item", BATCH], "left_semi").drop("_item")
     return kept.unionByName(rows.where(blank))

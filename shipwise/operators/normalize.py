@@ -171,20 +171,23 @@ def resolve_categories(categories: DataFrame) -> DataFrame:
     return categories.groupBy("id").agg(F.min("category_name").alias("category_name"))
 
 
-def resolve_order_items(items: DataFrame) -> DataFrame:
-    """Load rule: rows equal in all eleven columns count once, and an item
-    id whose rows differ in any column is left out with all its rows.
-
-    One aggregation per id: the smallest and largest row agree exactly when
-    all of the id's rows are equal (NULLs compare equal here).
-    """
+def item_id_groups(items: DataFrame) -> DataFrame:
+    """One row per item id: its smallest and largest row and its row count.
+    The rows of an id are all equal exactly when the two agree (NULLs
+    compare equal), so this one aggregation serves both load rules below."""
     row = F.struct(*[F.col(c) for c in ITEM_COLUMNS[1:]])
-    per_id = items.groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    return per_id.where(F.col("lo").eqNullSafe(F.col("hi"))).select("id", "lo.*")
+    return items.groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"),
+                                   F.count(F.lit(1)).alias("n_rows"))
 
 
-def conflicting_item_ids(items: DataFrame) -> DataFrame:
+def resolve_order_items(items: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Load rule: rows equal in all eleven columns count once, and an item
+    id whose rows differ in any column is left out with all its rows."""
+    groups = item_id_groups(items) if groups is None else groups
+    return groups.where(F.col("lo").eqNullSafe(F.col("hi"))).select("id", "lo.*")
+
+
+def conflicting_item_ids(items: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Item ids whose rows differ in some column (left out by the load)."""
-    row = F.struct(*[F.col(c) for c in ITEM_COLUMNS[1:]])
-    per_id = items.groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("n_rows"))
-    return per_id.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("id", "n_rows")
+    groups = item_id_groups(items) if groups is None else groups
+    return groups.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("id", "n_rows")

@@ -79,12 +79,14 @@ def load_order_export(spark: SparkSession, raw: DataFrame, root: str, fingerprin
 
     WH.write_tables({"orders": N.build_orders(staged, customers)}, f"{out}/{STAGE}")
     orders_all = spark.read.parquet(f"{out}/{STAGE}/orders")
-    first_items = N.build_order_items(staged, orders_all)
+    # one aggregation per item id feeds both the kept lines and the report
+    WH.write_tables({"item_id_groups": N.item_id_groups(N.build_order_items(staged, orders_all))}, f"{out}/{STAGE}")
+    groups = spark.read.parquet(f"{out}/{STAGE}/item_id_groups")
     WH.write_tables({
-        "order_items": N.resolve_order_items(first_items),
+        "order_items": N.resolve_order_items(None, groups),
         "shipping": N.build_shipping(staged, orders_all),
     }, f"{out}/{STAGE}")
-    WH.write_tables({"conflicting_item_ids": N.conflicting_item_ids(first_items)}, f"{out}/{REPORTS}")
+    WH.write_tables({"conflicting_item_ids": N.conflicting_item_ids(None, groups)}, f"{out}/{REPORTS}")
     stage = WH.read_tables(spark, f"{out}/{STAGE}", ["orders", "order_items", "shipping"])
 
     stats = D.monthly_items_per_order(stage["orders"], stage["order_items"])

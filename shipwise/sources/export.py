@@ -95,16 +95,14 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
 
     Quotes are removed and a doubled quote is one quote; spaces, case and
     accents are kept.  Empty fields are ''.  Missing trailing fields are ''
-    and fields past the 53rd are dropped; ``n_fields`` keeps the count the
-    record really had (capped at 54) so that short records can be reported.
+    and fields past the 53rd are dropped; ``n_fields`` keeps the number of
+    fields the record really had, so that short records can be reported.
     """
-    extra = "extra_field"
-    ddl = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS + [extra])
-    parsed = records.select("line_no", F.from_csv("record", ddl, _CSV_OPTIONS).alias("r"))
-    present = [F.when(F.col(f"r.{c}").isNotNull(), 1).otherwise(0) for c in EXPORT_COLUMNS + [extra]]
-    n_fields = present[0]
-    for p in present[1:]:
-        n_fields = n_fields + p
+    ddl = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
+    parsed = records.select("line_no", "record", F.from_csv("record", ddl, _CSV_OPTIONS).alias("r"))
+    # fields = separators outside quoted sections + 1
+    unquoted = F.regexp_replace("record", r'"([^"]|"")*"', "")
+    n_fields = F.size(F.split(unquoted, ",", -1))
     return parsed.select(
         "line_no",
         *[F.coalesce(F.col(f"r.{c}"), F.lit("")).alias(c) for c in EXPORT_COLUMNS],

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipwise.functions import lenient_int, not_blank
 from shipwise.operators import approx as X
 from shipwise.operators import classifier as M
 from shipwise.operators import completeness as D
@@ -24,7 +25,7 @@ from shipwise.plans import forecast as FC
 from shipwise.plans import load as L
 from shipwise.plans import report as RP
 from shipwise.plans import upsert as U
-from shipwise.session import input_fingerprint, shared_dir
+from shipwise.session import input_fingerprint, state_dir
 from shipwise.sources import export as S
 from shipwise.sources import warehouse as WH
 from shipwise.streaming import delta as ST
@@ -387,7 +388,7 @@ def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- weekly re-exports ------------------------------------------------------------
 
 def _state_root(spark: SparkSession, kind: str, *paths: str) -> str:
-    return f"{shared_dir(spark)}/shipwise/{kind}/{input_fingerprint(spark, *paths)}"
+    return state_dir(spark, kind, input_fingerprint(spark, *paths))
 
 
 def upsert_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,9 +425,9 @@ def score_delta_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the lines of new orders in the re-exports with the classifier
     trained on the loaded warehouse."""
     model = C.load_model(spark, _classifier(spark, data_dir))
-    export_ids = _staged(spark, data_dir).where(F.col("order_id").isNotNull() & (F.col("order_id") != "")) \
-        .select(N.lenient_int("order_id").alias("_oid")).distinct()
+    export_ids = _staged(spark, data_dir).where(not_blank("order_id")) \
+        .select(lenient_int("order_id").alias("_oid")).distinct()
     delta = S.drop_header_rows(spark.read.parquet(_delta(data_dir)))
-    fresh = delta.withColumn("_oid", N.lenient_int("order_id")).join(export_ids, "_oid", "left_anti").drop("_oid")
+    fresh = delta.withColumn("_oid", lenient_int("order_id")).join(export_ids, "_oid", "left_anti").drop("_oid")
     tables = L.tables_before_month_removal(fresh.select(*S.EXPORT_COLUMNS))
     return C.score_rows(M.late_delivery_features(tables), model)

@@ -96,13 +96,22 @@ def monthly_late_risk(t: Tables) -> DataFrame:
     ).orderBy(F.col("year_month").asc_nulls_first())
 
 
+def product_categories(t: Tables) -> DataFrame:
+    """product_id -> category_name, joined at product grain (small) so the
+    line-level rows need one join for both."""
+    return t["products"].select(F.col("id").alias("product_id"), "category_id").join(
+        t["categories"].select(F.col("id").alias("category_id"), "category_name"), "category_id"
+    ).select("product_id", "category_name")
+
+
 def _category_region_groups(t: Tables) -> DataFrame:
+    # order-level join first (1:1 on the order id), then the lines, then the
+    # product's category: line rows are shuffled twice, by order and by product
+    per_order = t["orders"].select(F.col("id").alias("order_id"), F.col("order_region").alias("region")).join(
+        t["shipping"].select("order_id", "days_actual", "days_scheduled"), "order_id")
     lines = (
-        t["orders"].select(F.col("id").alias("order_id"), F.col("order_region").alias("region"))
-        .join(t["order_items"].select("order_id", "product_id"), "order_id")
-        .join(t["shipping"].select("order_id", "days_actual", "days_scheduled"), "order_id")
-        .join(t["products"].select(F.col("id").alias("product_id"), "category_id"), "product_id")
-        .join(t["categories"].select(F.col("id").alias("category_id"), "category_name"), "category_id")
+        per_order.join(t["order_items"].select("order_id", "product_id"), "order_id")
+        .join(product_categories(t), "product_id")
     )
     return lines.groupBy("category_name", "region").agg(
         F.avg(F.col("days_actual") - F.col("days_scheduled")).alias("avg_delay"),

@@ -16,13 +16,16 @@ Tables = dict[str, DataFrame]
 MONEY = "decimal(38,6)"
 
 
-def _priced_lines(t: Tables) -> DataFrame:
-    """orders ⋈ order_items ⋈ shipping ⋈ products, one row per line."""
+def _priced_lines(t: Tables, product_cols: list[str] | None = None, order_cols: list[str] | None = None) -> DataFrame:
+    """orders ⋈ shipping (1:1, order grain) ⋈ order_items ⋈ products, one
+    row per line with its list-price revenue ``_rev`` in decimal."""
+    per_order = t["orders"].select(F.col("id").alias("order_id"), "order_date", *(order_cols or [])).join(
+        t["shipping"].select("order_id", "late_delivery_risk"), "order_id")
     return (
-        t["orders"].select(F.col("id").alias("order_id"), "order_date")
+        per_order
         .join(t["order_items"].select(F.col("id").alias("item_id"), "order_id", "product_id", "quantity"), "order_id")
-        .join(t["shipping"].select("order_id", "late_delivery_risk"), "order_id")
-        .join(t["products"].select(F.col("id").alias("product_id"), "product_price", "category_id"), "product_id")
+        .join(t["products"].select(F.col("id").alias("product_id"), "product_price", *(product_cols or [])),
+              "product_id")
         .withColumn("_rev", F.col("product_price").cast(MONEY) * F.col("quantity"))
     )
 
@@ -46,16 +49,16 @@ def revenue_at_risk(t: Tables) -> DataFrame:
 
 
 def revenue_at_risk_by_category(t: Tables) -> DataFrame:
-    """Revenue and revenue at risk per category name (same names merge)."""
-    lines = _priced_lines(t).join(
+    """Revenue and revenue at risk per category name (same names merge).
+    Categories are joined to products first, at product grain."""
+    products = t["products"].join(
         t["categories"].select(F.col("id").alias("category_id"), "category_name"), "category_id")
-    return _risk_sums(lines, "category_name")
+    return _risk_sums(_priced_lines({**t, "products": products}, ["category_name"]), "category_name")
 
 
 def revenue_at_risk_by_market(t: Tables) -> DataFrame:
     """Revenue and revenue at risk per order destination market."""
-    lines = _priced_lines(t).join(t["orders"].select(F.col("id").alias("order_id"), "market"), "order_id")
-    return _risk_sums(lines, "market")
+    return _risk_sums(_priced_lines(t, order_cols=["market"]), "market")
 
 
 def line_revenue(t: Tables) -> DataFrame:

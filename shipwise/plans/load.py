@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shipwise.operators import completeness as D
 from shipwise.operators import normalize as N
-from shipwise.session import input_fingerprint, shared_dir
+from shipwise.session import input_fingerprint, state_dir
 from shipwise.sources import warehouse as WH
 from shipwise.sources.export import drop_header_rows, read_order_export
 
@@ -118,7 +118,7 @@ def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
     """The warehouse folder for one export input (below the shared
     checkpoint folder) and the input's fingerprint."""
     fp = input_fingerprint(spark, export_path)
-    return f"{shared_dir(spark)}/shipwise/warehouse/{fp}", fp
+    return state_dir(spark, "warehouse", fp), fp
 
 
 def ensure_warehouse(spark: SparkSession, export_path: str) -> tuple[str, str]:

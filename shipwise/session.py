@@ -6,6 +6,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+# Version of the stored layout (tables, reports, run folders).  State
+# written by another layout version is never reused.
+STATE_LAYOUT = "1"
+
+
+def state_dir(spark: SparkSession, kind: str, key: str) -> str:
+    """Folder for one kind of stored job state and one input key."""
+    return f"{shared_dir(spark)}/shipwise/v{STATE_LAYOUT}/{kind}/{key}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

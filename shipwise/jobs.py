@@ -268,6 +268,10 @@ def late_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_rate_by_product(_w(spark, data_dir))
 
 
+def late_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.late_rate_by_region(_w(spark, data_dir))
+
+
 # --- revenue at risk -----------------------------------------------------------
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,3 +247,24 @@ def late_rate_by_product(t: Tables) -> DataFrame:
     per = joined.groupBy("product_id", "product_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("late_delivery_risk") == 1).alias("late_lines"))
     return per.withColumn("late_rate", F.col("late_lines") / F.col("lines"))
+
+
+def late_rate_by_region(t: Tables) -> DataFrame:
+    """Per order region: shipped orders, orders flagged late, orders whose
+    status is 'Late delivery', both shares, and the mean delay in days
+    (actual - scheduled) over orders with both day counts."""
+    per_order = t["orders"].select(F.col("id").alias("order_id"), "order_region").join(
+        t["shipping"].select("order_id", "late_delivery_risk", "delivery_status", "days_actual", "days_scheduled"),
+        "order_id")
+    per = per_order.groupBy("order_region").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("late_delivery_risk") == 1).alias("late_flagged"),
+        F.count_if(F.col("delivery_status") == LATE_STATUS).alias("late_status"),
+        F.avg(F.col("days_actual") - F.col("days_scheduled")).alias("avg_delay"),
+    )
+    return per.select(
+        "order_region", "orders", "late_flagged", "late_status",
+        (F.col("late_flagged") / F.col("orders")).alias("flag_rate"),
+        (F.col("late_status") / F.col("orders")).alias("status_rate"),
+        round_half_even(F.col("avg_delay"), 4).alias("avg_delay"),
+    )

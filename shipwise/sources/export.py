@@ -16,7 +16,8 @@ from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, HEADER_TEXT
 # empty fields as '' and only missing fields as NULL.
 _NO_NULL_MARKER = "\u0000"
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER,
-                "emptyValue": "", "mode": "PERMISSIVE"}
+                "emptyValue": "", "mode": "PERMISSIVE",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_order_export(spark: SparkSession, path: str) -> DataFrame:

@@ -39,3 +39,25 @@ def test_sample_file_against_csv_module(spark, data_root):
         want.append(tuple(fields))
     got = read_order_export_csv(lines).orderBy("line_no").collect()
     assert [tuple(r[c] for c in EXPORT_COLUMNS) for r in got] == want
+
+
+def test_csv_file_round_trip(spark, data_root, scratch):
+    from shipwise.sources.export import read_order_export, read_order_export_files
+    from tests.helpers import as_bag
+    export = read_order_export(spark, os.path.join(data_root, "sf0.001", "order_export.parquet")).fillna("")
+    export.write.options(quoteAll="true", escape='"', ignoreLeadingWhiteSpace="false",
+                         ignoreTrailingWhiteSpace="false").csv(f"{scratch}/csv")
+    back = read_order_export_files(spark, f"{scratch}/csv", multi_line=True)
+    assert as_bag(back.collect()) == as_bag(export.collect())
+
+
+def test_latin1_file(spark, scratch):
+    from shipwise.sources.export import read_order_export_files
+    # made-up line with accented text, stored in Latin-1
+    fields = ["DEBIT", "3", "2"] + ["x"] * 50
+    fields[9] = "Bogotá"
+    fields[48] = '"Tienda ""Ñandú"", grande"'
+    with open(f"{scratch}/latin1.csv", "w", encoding="latin-1") as f:
+        f.write(",".join(fields) + "\n")
+    row = read_order_export_files(spark, f"{scratch}/latin1.csv", encoding="ISO-8859-1").first()
+    assert row.customer_city == "Bogotá" and row.product_name == 'Tienda "Ñandú", grande'

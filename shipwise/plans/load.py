@@ -89,7 +89,10 @@ def load_order_export(spark: SparkSession, raw: DataFrame, root: str, fingerprin
     WH.write_tables({"conflicting_item_ids": N.conflicting_item_ids(None, groups)}, f"{out}/{REPORTS}")
     stage = WH.read_tables(spark, f"{out}/{STAGE}", ["orders", "order_items", "shipping"])
 
-    stats = D.monthly_items_per_order(stage["orders"], stage["order_items"])
+    # the monthly figures are read twice (typical value, comparison): write them once
+    WH.write_tables({"monthly_items_per_order": D.monthly_items_per_order(stage["orders"], stage["order_items"])},
+                    f"{out}/{REPORTS}")
+    stats = spark.read.parquet(f"{out}/{REPORTS}/monthly_items_per_order")
     WH.write_tables({"incomplete_months": D.incomplete_months(stats, D.typical_items_per_order(stats), threshold)},
                     f"{out}/{REPORTS}")
     flagged = spark.read.parquet(f"{out}/{REPORTS}/incomplete_months")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.session import cut_lineage
+
 
 def assign_dense_ids(df: DataFrame, key: str, id_col: str = "id", n_buckets: int = 4096) -> DataFrame:
     """Number the rows 1..n by ascending ``key`` (a unique integer column).
@@ -16,7 +18,7 @@ def assign_dense_ids(df: DataFrame, key: str, id_col: str = "id", n_buckets: int
     The input is read three times (range, bucket sizes, numbering), so it
     is first checkpointed to the shared checkpoint folder.
     """
-    df = df.checkpoint(eager=True)
+    df = cut_lineage(df)
     bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double") / F.lit(n_buckets)
     bucket = F.floor((F.col(key) - F.col("_lo")).cast("double") / width).cast("bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,11 +20,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Warehouse runs, streaming progress and lineage cuts are written below
-    it, so every executor (and a restarted job) sees them.
+    it, so every executor (and a restarted job) sees them.  Where the
+    setting is unset, the session's SQL warehouse folder (the managed-table
+    location, shared by the cluster) is used instead and becomes the
+    session's checkpoint folder too, so ``DataFrame.checkpoint`` works.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        path = f"{warehouse.rstrip('/')}/_shipwise_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -35,3 +42,10 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
     row = files.agg(F.md5(F.array_join(F.array_sort(F.collect_list(entry)), ";")).alias("h")).first()
     return (row["h"] or "empty")[:16]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there
+    (a reliable checkpoint: it survives the loss of any executor)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,6 +1,5 @@
 """Dirty-input rules of the load, one small hand-made export per rule."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from shipwise.functions import lenient_int, lenient_real, parse_order_ts, year_month

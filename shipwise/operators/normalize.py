@@ -141,7 +141,7 @@ def build_order_items(staged: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").select(*ITEM_COLUMNS)
 
 
-def build_shipping(staged: DataFrame, orders: DataFrame, n_buckets: int = 4096) -> DataFrame:
+def build_shipping(staged: DataFrame, orders: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """One row per order with its mode, day counts, status and late flag,
     numbered 1..n by ascending order id.
 

@@ -6,7 +6,7 @@ lines); these reports show what it resolved and what it rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.functions import (
@@ -157,7 +157,7 @@ def quarantine_rejected_lines(raw: DataFrame, orders_all: DataFrame, orders_kept
     early = (F.when(is_header_row(), "header").when(blank, "blank_required")
              .when(lenient_int("order_item_quantity") <= 0, "bad_quantity"))
     rows = order_item_rows(raw, checked=False, keep={"raw_item_id": "order_item_id", "raw_order_id": "order_id"},
-                           extra={"reason": early})
+                           extra={"reason": early, "_row": F.monotonically_increasing_id()})
     rejected_early = rows.where(F.col("reason").isNotNull())
 
     orders = orders_all.select(F.col("id").alias("order_id")).join(
@@ -167,10 +167,20 @@ def quarantine_rejected_lines(raw: DataFrame, orders_all: DataFrame, orders_kept
         .join(orders.withColumn("_exists", F.lit(True)), "order_id", "left")
         .join(conflicting_ids.select("id", F.lit(True).alias("_conflict")), "id", "left")
     )
-    copy_no = F.row_number().over(Window.partitionBy(*ITEM_COLUMNS).orderBy("raw_item_id", "raw_order_id"))
+    # Equal lines form a group; the copy with the smallest raw texts stays.
+    # The keeper is found by aggregation and joined back, so a group holding
+    # a large share of all rows is reduced map-side and its rows keep their
+    # own partitions (adaptive skew-join handling splits the hot side).
+    candidates = rest.where(F.col("_exists").isNotNull() & F.col("_conflict").isNull())
+    keepers = candidates.groupBy(*ITEM_COLUMNS).agg(
+        F.min(F.struct("raw_item_id", "raw_order_id", "_row"))["_row"].alias("_keeper"))
+    keepers = keepers.select(*[F.col(c).alias(f"_k_{c}") for c in ITEM_COLUMNS], "_keeper")
+    same = [rest[c].eqNullSafe(keepers[f"_k_{c}"]) for c in ITEM_COLUMNS]
+    labelled = rest.join(keepers, same, "left")
     late = (F.when(F.col("_exists").isNull(), "no_order").when(F.col("_conflict"), "conflicting_item_id")
-            .when(copy_no > 1, "duplicate_copy").when(F.col("_kept").isNull(), "incomplete_month"))
-    rejected_late = rest.withColumn("reason", late).where(F.col("reason").isNotNull())
+            .when(F.col("_row") != F.col("_keeper"), "duplicate_copy")
+            .when(F.col("_kept").isNull(), "incomplete_month"))
+    rejected_late = labelled.withColumn("reason", late).where(F.col("reason").isNotNull())
     cols = ["raw_item_id", "raw_order_id", "reason"]
     out = rejected_early.select(*cols).unionByName(rejected_late.select(*cols))
     return out.withColumnsRenamed({"raw_item_id": "order_item_id", "raw_order_id": "order_id"})

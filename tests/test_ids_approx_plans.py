@@ -16,6 +16,11 @@ def test_dense_ids_follow_key_order(spark):
     df = spark.createDataFrame([(k,) for k in keys], "order_id long").repartition(3)
     got = {r.order_id: r.id for r in assign_dense_ids(df, "order_id", n_buckets=4).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+    # clustered keys with one far outlier still spread over several ranges
+    keys = list(range(1, 2001)) + [10**15]
+    df = spark.createDataFrame([(k,) for k in keys], "order_id long").repartition(4)
+    out = assign_dense_ids(df, "order_id", n_buckets=8)
+    assert sorted((r.order_id, r.id) for r in out.collect()) == [(k, i + 1) for i, k in enumerate(sorted(keys))]
 
 
 @pytest.fixture(scope="module")

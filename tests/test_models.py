@@ -94,3 +94,24 @@ def test_ad_hoc_sql(spark, folder):
     t = jobs._w(spark, folder)
     assert got.columns == ["n"] and got.first().n == t["orders"].join(
         t["shipping"].withColumnRenamed("id", "sid"), F.col("id") == F.col("order_id")).count()
+
+
+def test_class_weights_and_forecast_series(spark, folder):
+    scaled = jobs.standardize_features(spark, folder).toPandas()
+    train = scaled[~scaled["is_test"]]
+    counts = train["label"].value_counts()
+    weights = {r.label: r for r in jobs.balanced_class_weights(spark, folder).collect()}
+    for label, n in counts.items():
+        assert weights[label].train_rows == n
+        assert weights[label].weight == pytest.approx(len(train) / (len(counts) * n))
+    series = jobs.revenue_risk_series(spark, folder).orderBy("month_index").toPandas()
+    monthly = jobs.monthly_revenue(spark, folder).orderBy("month_index").toPandas()
+    fit = jobs.fit_revenue_trend(spark, folder).first()
+    pct = jobs.revenue_at_risk(spark, folder).first().pct_at_risk
+    n = len(monthly)
+    assert len(series) == n + 12 and series["is_forecast"].sum() == 12
+    assert np.allclose(series["revenue_at_risk"].to_numpy()[:n], monthly["revenue_at_risk"].to_numpy())
+    idx = series["month_index"].to_numpy()
+    assert np.allclose(series["trend_at_risk"].to_numpy(), (fit.intercept + fit.slope * idx) * pct / 100)
+    written = jobs.revenue_risk_forecast(spark, folder).orderBy("month_index").toPandas()
+    assert written.equals(series)

@@ -58,68 +58,83 @@ def _stage(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # --- sources and staging -------------------------------------------------
 
 def read_order_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export file text stored as (line_no, text) rows, parsed into one row per CSV record."""
     lines = spark.read.parquet(f"{data_dir}/{CSV_LINES}")
     return S.read_order_export_csv(lines).drop("n_fields")
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export without header copies: the staged rows every builder starts from."""
     return _staged(spark, data_dir)
 
 
 def cast_export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22 numeric export columns typed leniently, one row per staged row."""
     return N.cast_export_numbers(_staged(spark, data_dir))
 
 
 def add_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order date text with its parsed timestamp and year-month key."""
     return D.order_month_keys(_staged(spark, data_dir))
 
 
 def profile_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, blanks, distinct values and malformed numbers per export column."""
     return Q.profile_order_export(S.read_order_export(spark, _export(data_dir)))
 
 
 # --- the seven tables as first built ---------------------------------------
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories as first built: distinct (id, name) pairs."""
     return N.build_categories(_staged(spark, data_dir))
 
 
 def build_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments: smallest name per id."""
     return N.build_departments(_staged(spark, data_dir))
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers: per-column minimum over each customer's complete lines."""
     return N.build_customers(_staged(spark, data_dir))
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products: complete lines priced at 0 or more, minimum per column."""
     return N.build_products(_staged(spark, data_dir))
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose customer exists, minimum per header column."""
     staged = _staged(spark, data_dir)
     return N.build_orders(staged, N.build_customers(staged))
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines of existing orders, before the load rules."""
     staged = _staged(spark, data_dir)
     return N.build_order_items(staged, N.build_orders(staged, N.build_customers(staged)))
 
 
 def build_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shipment per order, numbered by order id."""
     staged = _staged(spark, data_dir)
     return N.build_shipping(staged, N.build_orders(staged, N.build_customers(staged)))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose lines disagree on an attribute the load keeps by minimum."""
     return Q.customer_attribute_conflicts(_staged(spark, data_dir))
 
 
 def order_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines carry different date texts, with the text the load keeps."""
     return Q.order_date_conflicts(_staged(spark, data_dir))
 
 
 def duplicate_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item ids on several staged lines and whether the copies differ."""
     return Q.duplicate_item_ids(_staged(spark, data_dir))
 
 
@@ -152,20 +167,24 @@ def load_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per order for each order month, before month removal."""
     t = _stage(spark, data_dir)
     return D.monthly_items_per_order(t["orders"], t["order_items"])
 
 
 def typical_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The middle-pair value months are judged against."""
     return D.typical_items_per_order(monthly_items_per_order(spark, data_dir))
 
 
 def incomplete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose lines per order fall below 60% of the typical value."""
     stats = monthly_items_per_order(spark, data_dir)
     return D.incomplete_months(stats, D.typical_items_per_order(stats))
 
 
 def incomplete_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order placed in a flagged month."""
     return D.incomplete_month_orders(_stage(spark, data_dir)["orders"], incomplete_months(spark, data_dir))
 
 
@@ -198,123 +217,151 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_tables(spark: SparkSession, data_dir: str,
                  sql: str = "SELECT shipping_mode, COUNT(*) AS shipments, SUM(late_delivery_risk) AS late "
                             "FROM shipping GROUP BY shipping_mode") -> DataFrame:
+    """An ad-hoc SQL query over the loaded tables (each a view under its name)."""
     return WH.query_tables(spark, _w(spark, data_dir), sql)
 
 
 # --- delivery analyses -------------------------------------------------------
 
 def top_quantity_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten lines with the largest quantities and their actual/scheduled day ratio."""
     return A.top_quantity_items(_w(spark, data_dir))
 
 
 def avg_late_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over orders of actual/scheduled days, as a percentage."""
     return A.avg_late_risk_rate(_w(spark, data_dir))
 
 
 def shipping_mode_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total actual against total scheduled days per shipping mode."""
     return A.shipping_mode_performance(_w(spark, data_dir))
 
 
 def shipping_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data for the per-mode comparison, with the larger total and a label."""
     return A.shipping_mode_comparison(_w(spark, data_dir))
 
 
 def monthly_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders flagged late per order month."""
     return A.monthly_late_risk(_w(spark, data_dir))
 
 
 def category_region_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay per category and order region, for groups of at least ten orders."""
     return A.category_region_delay(_w(spark, data_dir))
 
 
 def worst_category_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen category-region pairs with the longest mean delay."""
     return A.worst_category_regions(_w(spark, data_dir))
 
 
 def late_rate_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of shipments with status 'Late delivery' per standard mode."""
     return A.late_rate_by_mode(_w(spark, data_dir))
 
 
 def delivery_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight delivery reports written beside the warehouse; rows written per report."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
     return RP.delivery_performance_report(spark, _w(spark, data_dir), f"{folder}/delivery_report")
 
 
 def order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from placing each shipped order to shipping it."""
     return A.order_lead_time(_w(spark, data_dir))
 
 
 def lead_time_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead-time statistics per shipping mode."""
     return A.lead_time_by_mode(_w(spark, data_dir))
 
 
 def late_rate_by_month_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rates per month and mode, by the flag and by the status text."""
     return A.late_rate_by_month_mode(_w(spark, data_dir))
 
 
 def late_risk_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders flagged late per customer segment."""
     return A.late_risk_by_customer_segment(_w(spark, data_dir))
 
 
 def loss_making_orders_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss-making orders and their total loss per destination market."""
     return A.loss_making_orders_by_market(_w(spark, data_dir))
 
 
 def delivery_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each delivery status within each shipping mode."""
     return A.delivery_status_mix(_w(spark, data_dir))
 
 
 def late_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the share of its lines on orders flagged late."""
     return A.late_rate_by_product(_w(spark, data_dir))
 
 
 def late_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order region, late shares by flag and by status, and the mean delay."""
     return A.late_rate_by_region(_w(spark, data_dir))
 
 
 # --- revenue at risk -----------------------------------------------------------
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List-price revenue, the part on orders flagged late, and its percentage."""
     return R.revenue_at_risk(_w(spark, data_dir))
 
 
 def revenue_at_risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and revenue at risk per category name."""
     return R.revenue_at_risk_by_category(_w(spark, data_dir))
 
 
 def revenue_at_risk_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and revenue at risk per destination market."""
     return R.revenue_at_risk_by_market(_w(spark, data_dir))
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: order month, list-price revenue, late flag and revenue at risk."""
     return R.line_revenue(_w(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly total and at-risk revenue with a 0-based month index."""
     return R.monthly_revenue(_w(spark, data_dir))
 
 
 def fit_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of monthly revenue on the month index, with R squared."""
     return R.fit_revenue_trend(R.monthly_revenue(_w(spark, data_dir)))
 
 
 def forecast_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend revenue and revenue at risk for the next twelve months."""
     t = _w(spark, data_dir)
     return R.forecast_revenue_at_risk(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At-risk percentage, fit quality and the projected twelve-month risk."""
     t = _w(spark, data_dir)
     return R.forecast_summary(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t))
 
 
 def revenue_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and forecast of revenue at risk as one chart series."""
     t = _w(spark, data_dir)
     monthly = R.monthly_revenue(t)
     return R.revenue_risk_series(monthly, R.fit_revenue_trend(monthly), R.revenue_at_risk(t))
 
 
 def revenue_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue-at-risk analysis end to end, written as tables."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
     return FC.revenue_risk_forecast(spark, _w(spark, data_dir), f"{folder}/revenue_forecast")
 
@@ -322,28 +369,34 @@ def revenue_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate summaries ------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (HyperLogLog)."""
     return X.approx_distinct_customers_by_month(_w(spark, data_dir))
 
 
 def approx_delay_percentiles_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delay per mode."""
     return X.approx_delay_percentiles_by_mode(_w(spark, data_dir))
 
 
 def approx_top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest list-price revenue."""
     return X.approx_top_products_by_revenue(_w(spark, data_dir))
 
 
 # --- late-delivery classifier --------------------------------------------------
 
 def late_delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line with the four predictors and the late flag."""
     return M.late_delivery_features(_w(spark, data_dir))
 
 
 def encode_late_delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictors as a numeric vector with first-level-dropped indicators."""
     return M.encode_late_delivery_features(M.late_delivery_features(_w(spark, data_dir))).drop("order_id")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded md5-ranked 80/20 split of the feature rows."""
     features = M.late_delivery_features(_w(spark, data_dir))
     return M.train_test_split(features.select("item_id", "order_id"))
 
@@ -354,31 +407,38 @@ def _classifier(spark: SparkSession, data_dir: str) -> str:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features scaled with the training rows' mean and deviation."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/scaled_features").drop("order_id")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class weights that balance late and on-time training rows."""
     scaled = spark.read.parquet(f"{_classifier(spark, data_dir)}/scaled_features")
     return M.balanced_class_weights(scaled.where(~F.col("is_test")))
 
 
 def fit_late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the stored late-delivery model."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/model").select("feature", "coefficient")
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability and predicted class for every test row."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/predictions")
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test rows predicted correctly."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/accuracy")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with averages."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/classification_report")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per actual and predicted class."""
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/confusion_matrix")
 
 
@@ -396,12 +456,14 @@ def _state_root(spark: SparkSession, kind: str, *paths: str) -> str:
 
 
 def upsert_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the weekly re-exports and rebuild the warehouse; one row per order."""
     root = _state_root(spark, "upsert", _export(data_dir), _delta(data_dir))
     return U.upsert_export_delta(spark, S.read_order_export(spark, _export(data_dir)),
                                  spark.read.parquet(_delta(data_dir)), root)
 
 
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status, delivery status, days or late flag the re-exports changed."""
     return U.order_status_changes(S.read_order_export(spark, _export(data_dir)), spark.read.parquet(_delta(data_dir)))
 
 
@@ -412,16 +474,19 @@ def _delta_stream_source(data_dir: str) -> str:
 
 
 def stream_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the re-exports into a staging table without header copies or repeats."""
     root = _state_root(spark, "stream_staging", _delta(data_dir))
     return ST.stream_export_delta(spark, _delta_stream_source(data_dir), root, base_path=data_dir)
 
 
 def stream_monthly_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly late-risk figures kept current as re-exports stream in."""
     root = _state_root(spark, "stream_monthly", _delta(data_dir))
     return ST.stream_monthly_late_risk(spark, _delta_stream_source(data_dir), root, base_path=data_dir)
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export batch: rows, header copies, repeats, rejected and late-arriving rows."""
     return ST.stream_batch_quality(spark.read.parquet(_delta(data_dir)))
 
 

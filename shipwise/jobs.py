@@ -58,9 +58,18 @@ def _stage(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # --- sources and staging -------------------------------------------------
 
 def read_order_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export file text stored as (line_no, text) rows, parsed into one row per CSV record."""
-    lines = spark.read.parquet(f"{data_dir}/{CSV_LINES}")
-    return S.read_order_export_csv(lines).drop("n_fields")
+    """Export file text stored as (line_no, text) rows, parsed into one row per CSV record.
+
+    The parsed records and the list of short records (fewer than 53
+    fields) are written below the shared state folder; short records are
+    kept, padded with '', rather than failing the read."""
+    path = f"{data_dir}/{CSV_LINES}"
+    out = _state_root(spark, "csv_records", path)
+    parsed = S.read_order_export_csv(spark.read.parquet(path))
+    parsed.write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    S.short_csv_records(records).write.mode("overwrite").parquet(f"{out}/short_records")
+    return records.drop("n_fields")
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,20 @@ def stream_export_delta(spark: SparkSession, source: str, root: str, max_files:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = first_occurrences(drop_header_rows(batch)).withColumn("_row_key", _row_key())
-        committed = WH.latest_run(spark, root, kind="staging")
-        if committed is not None:
-            seen = spark.read.parquet(staging).where(F.col(MICRO) < batch_id).select(*EXPORT_COLUMNS)
-            seen = seen.withColumn("_row_key", _row_key())
-            cond = [fresh["_row_key"] == seen["_row_key"]] + [fresh[c].eqNullSafe(seen[c]) for c in EXPORT_COLUMNS]
-            fresh = fresh.join(seen, cond, "left_anti")
-        fresh.drop("_row_key").write.mode("overwrite").parquet(f"{staging}/{MICRO}={batch_id}")
+        if WH.latest_run(spark, root, kind="staging") is not None:
+            # Earlier rows are looked up by their stored 64-bit row hash
+            # first, reading one column of the staging table; only rows whose
+            # hash was seen are compared column by column.
+            seen = spark.read.parquet(staging).where(F.col(MICRO) < batch_id)
+            maybe = fresh.join(seen.select("_row_key").distinct(), "_row_key", "left_semi")
+            candidates = seen.join(maybe.select("_row_key"), "_row_key", "left_semi").select("_row_key", *EXPORT_COLUMNS)
+            same = [maybe["_row_key"] == candidates["_row_key"]] + [
+                maybe[c].eqNullSafe(candidates[c]) for c in EXPORT_COLUMNS]
+            repeated = maybe.join(candidates, same, "left_semi").select("_row_key", *EXPORT_COLUMNS)
+            again = [fresh["_row_key"] == repeated["_row_key"]] + [
+                fresh[c].eqNullSafe(repeated[c]) for c in EXPORT_COLUMNS]
+            fresh = fresh.join(repeated, again, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{staging}/{MICRO}={batch_id}")
         WH.commit_run(spark, root, _version(batch_id), "", kind="staging")
 
     _run(spark, source, f"{root}/checkpoint", process, max_files, base_path)

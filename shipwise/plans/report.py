@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.operators import delivery as A
+from shipwise.sources import warehouse as WH
 
 REPORTS = {
     "top_quantity_items": A.top_quantity_items,
@@ -19,10 +20,12 @@ REPORTS = {
 }
 
 
-def delivery_performance_report(spark: SparkSession, t: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def delivery_performance_report(spark: SparkSession, t: dict[str, DataFrame], root: str) -> DataFrame:
     """Run the eight delivery analyses with their default parameters, write
-    each under ``out_dir/<name>`` (a rerun replaces it whole) and return
-    the row count written per report."""
+    each as a table of a new run under ``root`` and commit the run, so a
+    rerun replaces the set whole; returns the row count written per report."""
+    run_id = WH.new_run_id()
+    out_dir = WH.run_dir(root, run_id)
     counts = []
     for name, fn in REPORTS.items():
         path = f"{out_dir}/{name}"
@@ -32,4 +35,5 @@ def delivery_performance_report(spark: SparkSession, t: dict[str, DataFrame], ou
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
+    WH.commit_run(spark, root, run_id, "", kind="delivery_report")
     return out

@@ -227,7 +227,8 @@ def query_tables(spark: SparkSession, data_dir: str,
                  sql: str = "SELECT shipping_mode, COUNT(*) AS shipments, SUM(late_delivery_risk) AS late "
                             "FROM shipping GROUP BY shipping_mode") -> DataFrame:
     """An ad-hoc SQL query over the loaded tables (each a view under its name)."""
-    return WH.query_tables(spark, _w(spark, data_dir), sql)
+    folder, _ = L.ensure_warehouse(spark, _export(data_dir))
+    return WH.query_tables(spark, folder, sql)
 
 
 # --- delivery analyses -------------------------------------------------------

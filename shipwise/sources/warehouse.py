@@ -66,9 +66,13 @@ def read_warehouse(spark: SparkSession, root: str, fingerprint: str | None = Non
     return read_tables(spark, run_dir(root, run_id))
 
 
-def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Answer an ad-hoc Spark SQL query over the warehouse tables, each
-    registered as a temporary view under its table name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+def query_tables(spark: SparkSession, folder: str, sql: str) -> DataFrame:
+    """Answer an ad-hoc Spark SQL query over the stored tables under
+    ``folder``, each registered as a temporary view under its table name.
+
+    The views live in a fresh session that shares this session's context,
+    so they never replace views of the same name the caller has made."""
+    isolated = spark.newSession()
+    for name in TABLE_NAMES:
+        isolated.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+    return isolated.sql(sql)

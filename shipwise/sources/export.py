@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, HEADER_TEXT
 
-# A NULL marker that never occurs in text, so that the CSV parser reports
-# empty fields as '' and only missing fields as NULL.
+# A NULL marker that never occurs in text, so no real value is read as NULL;
+# fields the parser still reports as NULL (empty or missing) become ''.
 _NO_NULL_MARKER = "\u0000"
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER,
                 "emptyValue": "", "mode": "PERMISSIVE",
@@ -41,11 +41,11 @@ def read_order_export_files(spark: SparkSession, path: str, encoding: str = "UTF
 def drop_header_rows(raw: DataFrame) -> DataFrame:
     """Remove copies of the header line: rows whose ``type`` and ``order_id``
     equal their header texts exactly.  Every other row is kept, repeats too."""
-    is_header = (F.col("type") == HEADER_TEXT["type"]) & (F.col("order_id") == HEADER_TEXT["order_id"])
-    return raw.where(~F.coalesce(is_header, F.lit(False)))
+    return raw.where(~is_header_row())
 
 
 def is_header_row() -> Column:
+    """True for a copy of the header line (NULL never matches)."""
     return F.coalesce(
         (F.col("type") == HEADER_TEXT["type"]) & (F.col("order_id") == HEADER_TEXT["order_id"]),
         F.lit(False),

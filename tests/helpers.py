@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 
-# Defaults for a complete, valid export line; tests override what they need.
+# Defaults for a complete, valid export line (made up for the tests); each
+# test overrides the fields it is about.
 DEFAULT_LINE = {
     "type": "DEBIT", "days_for_shipping_real": "4", "days_for_shipment_scheduled": "4",
     "benefit_per_order": "1.0", "sales_per_customer": "", "delivery_status": "Shipping on time",

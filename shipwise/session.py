@@ -16,6 +16,10 @@ def state_dir(spark: SparkSession, kind: str, key: str) -> str:
     return f"{shared_dir(spark)}/shipwise/v{STATE_LAYOUT}/{kind}/{key}"
 
 
+# Fallback folders this module chose, per Spark application.
+_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -25,14 +29,22 @@ def shared_dir(spark: SparkSession) -> str:
     location, shared by the cluster) is used instead and becomes the
     session's checkpoint folder too, so ``DataFrame.checkpoint`` works.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        path = f"{warehouse.rstrip('/')}/_shipwise_checkpoints"
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _FALLBACK:
+        return _FALLBACK[app]
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    path = f"{warehouse.rstrip('/')}/_shipwise_checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    _FALLBACK[app] = path
+    return path
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -139,3 +139,10 @@ def test_single_month_trend(spark):
     flat = spark.createDataFrame([("2017-01", 5.0, 1.0, 0), ("2017-02", 5.0, 1.0, 1)],
                                  "order_month string, total_revenue double, revenue_at_risk double, month_index long")
     assert R.fit_revenue_trend(flat).first().r2 == 1.0
+
+
+def test_no_months_flags_nothing(spark):
+    stats = spark.createDataFrame([], "ym string, items_per_order double")
+    typical = D.typical_items_per_order(stats)
+    assert typical.count() == 0
+    assert D.incomplete_months(stats, typical).count() == 0

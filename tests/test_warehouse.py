@@ -29,3 +29,12 @@ def test_stopped_load_leaves_previous_tables(spark, data_root, scratch):
     again = WH.read_warehouse(spark, root, "fp")
     for name in t:
         assert as_bag(again[name].collect()) == as_bag(t[name].collect())
+
+
+def test_written_tables_have_declared_columns(spark, data_root):
+    from shipwise.plans.load import warehouse_tables
+    from shipwise.schemas import TABLE_SCHEMAS
+    t = warehouse_tables(spark, os.path.join(data_root, "sf0.001", "order_export.parquet"))
+    for name, schema in TABLE_SCHEMAS.items():
+        got = [(f.name, f.dataType.simpleString()) for f in t[name].schema.fields]
+        assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name

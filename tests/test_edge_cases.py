@@ -20,10 +20,11 @@ def test_lenient_numbers(spark):
 
 
 def test_order_dates(spark):
-    texts = ["1/5/2017 9:00", "12/31/2016", "2/30/2016", "2017-01-05 09:00", "unknown", "1/5/2017 24:00", None]
+    texts = ["1/5/2017 9:00", "12/31/2016", "2/30/2016", "2017-01-05 09:00", "unknown", "1/5/2017 24:00", None,
+             "01/05/2017 09:05", "1/5/2017 9:5", "1/5/17 9:00", "2/29/2016 23:59"]
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r.ym for r in df.select(year_month(parse_order_ts("d")).alias("ym")).collect()]
-    assert got == ["2017-01", "2016-12", None, None, None, None, None]
+    assert got == ["2017-01", "2016-12", None, None, None, None, None, "2017-01", None, None, "2016-02"]
 
 
 def test_header_copies_removed(spark):

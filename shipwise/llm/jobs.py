@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import mixing
+from shipwise.llm import mixing, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document so that sources meet their weights."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens left in the documents."""
+    return secrets.secret_report(_table(spark, data_dir, "documents"))

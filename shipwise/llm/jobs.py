@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import mixing, secrets
+from shipwise.llm import decontamination, mixing, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,10 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens left in the documents."""
     return secrets.secret_report(_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontamination.contamination_report(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )

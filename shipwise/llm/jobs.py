@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import decontamination, mixing, secrets
+from shipwise.llm import decontamination, licenses, mixing, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and labels of every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))

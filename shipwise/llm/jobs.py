@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import decontamination, licenses, mixing, secrets
+from shipwise.llm import decontamination, licenses, mixing, secrets, site_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and labels of every document."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def drop_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without lines that repeat across their source."""
+    return site_lines.site_line_report(_table(spark, data_dir, "documents"))

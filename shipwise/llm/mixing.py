@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.llm.frames import small_side
 from shipwise.llm.text import word_count
 from shipwise.operators.ids import assign_dense_ids
 from shipwise.session import cut_lineage
@@ -148,7 +149,7 @@ def mixed_documents(documents: DataFrame, **rules) -> DataFrame:
         word_count(F.col("text")).alias("size"), hash_place("doc_id", "text").alias("place"),
     )
     sizes = cut_lineage(rows.select("source", "size", "place"))
-    plan = hash_thresholds(sizes, source_targets(sizes, **rules))
+    plan = small_side(hash_thresholds(sizes, source_targets(sizes, **rules)))
     joined = rows.join(plan.select(F.struct("*").alias("plan")), F.col("source").eqNullSafe(F.col("plan.source")))
     taken = words_taken(F.col("size"), F.col("place"))
     return joined.select("row.*", taken.alias("taken"), (taken / F.col("size")).alias("copies")).where("taken > 0")

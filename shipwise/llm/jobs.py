@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import decontamination, licenses, mixing, secrets, site_lines
+from shipwise.llm import decontamination, licenses, mixing, quality, secrets, site_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without lines that repeat across their source."""
     return site_lines.site_line_report(_table(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from labelled good texts."""
+    return quality.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import decontamination, licenses, mixing, quality, secrets, site_lines
+from shipwise.llm import decontamination, licenses, mixing, near_duplicates, quality, secrets, site_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def drop_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from labelled good texts."""
     return quality.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one that stands for each."""
+    return near_duplicates.near_duplicate_report(_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,8 +99,14 @@ def lookup_keys(signatures: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
 
 
+def _row_key() -> Column:
+    """128 bits that stand for a row's id and text."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")]
+    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
+
+
 def sign_texts(documents: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``text_hash``, ``text_class`` (128 bits that
+    """Each row's ``doc_id``, ``row_key``, ``text_class`` (128 bits that
     stand for its words; null without words), ``n_shingles`` and
     ``signature``, from the whole text.  Words stand between white space,
     with A-Z in lower case."""
@@ -116,13 +122,13 @@ def sign_texts(documents: DataFrame) -> DataFrame:
                 sizes.append(len(found))
                 signatures.append(signature(found).tobytes() if words else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(classes, pa.binary()),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(classes, pa.binary()),
                  pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
-                ["doc_id", "text_hash", "text_class", "n_shingles", "signature"],
+                ["doc_id", "row_key", "text_class", "n_shingles", "signature"],
             )
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sign, T.StructType([
-        documents.schema["doc_id"], T.StructField("text_hash", T.LongType()), T.StructField("text_class", T.BinaryType()),
+    return documents.select("doc_id", _row_key().alias("row_key"), "text").mapInArrow(sign, T.StructType([
+        documents.schema["doc_id"], T.StructField("row_key", T.BinaryType()), T.StructField("text_class", T.BinaryType()),
         T.StructField("n_shingles", T.LongType()), T.StructField("signature", T.BinaryType()),
     ]))
 
@@ -252,7 +258,7 @@ def near_duplicate_components(documents: DataFrame, min_percent: int = 85) -> Da
     A text's set are its distinct runs of five words (with fewer words, the
     whole sequence).  Documents are linked if the intersection of their sets
     is at least ``min_percent`` percent of the union.  Returns per row
-    ``doc_id, text_hash, n_shingles, component_id, component``: the smallest
+    ``doc_id, row_key, n_shingles, component_id, component``: the smallest
     doc_id that can be reached over links, itself included, and 128 bits that
     stand for the group.  Null texts and texts without words are linked with
     nothing: their ``component`` is null and their ``component_id`` their own
@@ -263,24 +269,19 @@ def near_duplicate_components(documents: DataFrame, min_percent: int = 85) -> Da
     classes = cut_lineage(
         signed.where(F.col("text_class").isNotNull())
         .groupBy("text_class")
-        .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash", "signature")).alias("one"))
-        .select("text_class", node.alias("node"), "least_id", "one.doc_id", "one.text_hash", "one.signature")
+        .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("row_key", "signature")).alias("one"))
+        .select("text_class", node.alias("node"), "least_id", "one.row_key", "one.signature")
     )
     grouped = families(classes.select("node", "signature"))
 
     # Each family's texts meet in blocks: every block with itself and each other.
     size = grouped.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
+    members = classes.join(grouped, "node").join(size, "family").select("row_key", "text_class", "family", "blocks")
+    texts = documents.select(_row_key().alias("row_key"), "text").join(members, "row_key").dropDuplicates(["row_key"])
     block = F.pmod(F.xxhash64("text_class"), F.col("blocks"))
-    members = (
-        classes.join(grouped, "node").join(size, "family")
-        .select("text_class", "doc_id", "text_hash", "family", block.alias("block"),
-                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    )
-    texts = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    meeting = members.join(texts, same_text).select(
-        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_class", "text"
-    )
+    meeting = texts.withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ).select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_class", "text")
     links = (
         meeting.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
         .mapInArrow(_link_texts(min_percent), "a binary, b binary")
@@ -293,7 +294,7 @@ def near_duplicate_components(documents: DataFrame, min_percent: int = 85) -> Da
     least = by_class.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = by_class.drop("least_id").join(least, "component")
     return signed.drop("signature").join(named, "text_class", "left").select(
-        "doc_id", "text_hash", "n_shingles",
+        "doc_id", "row_key", "n_shingles",
         F.when(F.col("text_class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         "component",
     )
@@ -305,3 +306,18 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, with all columns: the
+    one with the smallest id (null last; of repeated rows any one).
+
+    Texts without words are no duplicates of anything and all stay.
+    """
+    found = near_duplicate_components(documents).where(F.col("component").isNotNull())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    chosen = found.groupBy("component").agg(F.min(order).alias("one")).select("one.row_key")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = documents.where(has_words).select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    one_each = rows.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    return one_each.unionByName(documents.where(~has_words))

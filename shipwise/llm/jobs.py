@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.llm import decontamination, licenses, mixing, near_duplicates, quality, secrets, site_lines
+from shipwise.llm import (
+    decontamination, fingerprints, licenses, mixing, near_duplicates, quality, secrets, site_lines,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +48,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one that stands for each."""
     return near_duplicates.near_duplicate_report(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints, compared with an edited text and the next document."""
+    return fingerprints.fingerprint_report(_table(spark, data_dir, "documents"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.llm import (
-    decontamination, fingerprints, licenses, mixing, near_duplicates, quality, secrets, site_lines,
+    decontamination, fingerprints, licenses, mixing, near_duplicates, personal_data, quality, secrets,
+    site_lines,
 )
 
 
@@ -53,3 +54,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints, compared with an edited text and the next document."""
     return fingerprints.fingerprint_report(_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, cards, phone and document numbers of persons in the documents."""
+    return personal_data.personal_data_report(_table(spark, data_dir, "documents"))

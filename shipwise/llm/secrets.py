@@ -11,13 +11,12 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.llm.automata import Automaton, compile_patterns
-from shipwise.llm.text import text_bytes
+from shipwise.llm.text import code_points, text_bytes
 
 
 @dataclass(frozen=True)
@@ -106,14 +105,6 @@ def _last_accept(automaton: Automaton, text: bytes, places: range) -> int | None
     return last
 
 
-def code_points(text: bytes, offsets: list[int]) -> dict[int, int]:
-    """Code-point positions of some byte offsets."""
-    if not offsets or text.isascii():
-        return {at: at for at in offsets}
-    starts = (np.frombuffer(text, dtype=np.int8) >= -64).cumsum()
-    return {at: int(starts[at - 1]) if at else 0 for at in offsets}
-
-
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All secrets in each whole text.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.llm import (
-    decontamination, fingerprints, licenses, mixing, near_duplicates, personal_data, quality, secrets,
+    decontamination, fingerprints, licenses, mixing, near_duplicates, pages, personal_data, quality, secrets,
     site_lines,
 )
 
@@ -59,3 +59,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, cards, phone and document numbers of persons in the documents."""
     return personal_data.personal_data_report(_table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_pages(_table(spark, data_dir, "pages"))

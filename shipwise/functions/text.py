@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 INT_PREFIX = r"^ *([+-]?[0-9]+)"
 REAL_PREFIX = r"^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 # Whole-value forms, used to count text that is not a clean number.
-INT_WHOLE = r"^ *[+-]?[0-9]+ *$"
-REAL_WHOLE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+INT_WHOLE = r"^ *[+-]?[0-9]+ *\z"
+REAL_WHOLE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Order and ship dates: month/day/year with an optional hour:minute.
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2}))?$"
+DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2}))?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -171,7 +171,7 @@ def load_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh full-refresh load of the export (a new committed run)."""
     root, fp = L.warehouse_root(spark, _export(data_dir))
     counts = L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp)
-    L.forget_resolved(spark, _export(data_dir))
+    L.forget_resolved(spark, root)
     return counts
 
 

@@ -33,12 +33,12 @@ def approx_delay_percentiles_by_mode(t: Tables, accuracy: int = 10000) -> DataFr
 def approx_top_products_by_revenue(t: Tables, k: int = 10) -> DataFrame:
     """The k products with the highest list-price revenue.
 
-    Revenue per product is a partially aggregated sum (one row per product
-    and partition crosses the shuffle), so the figures are exact, which is
-    inside any stated error; the top k is a bounded ``TakeOrderedAndProject``.
+    Quantities are summed per product before the price is joined (one row
+    per product and partition crosses the shuffle), so the figures are exact,
+    which is inside any stated error; the top k is a bounded
+    ``TakeOrderedAndProject``.
     """
-    lines = t["order_items"].select("product_id", "quantity").join(
-        t["products"].select(F.col("id").alias("product_id"), "product_price"), "product_id")
-    per = lines.groupBy("product_id").agg(
-        F.sum(F.col("product_price").cast("decimal(38,6)") * F.col("quantity")).cast("double").alias("approx_revenue"))
+    sold = t["order_items"].groupBy("product_id").agg(F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity"))
+    per = sold.join(t["products"].select(F.col("id").alias("product_id"), "product_price"), "product_id").select(
+        "product_id", (F.col("product_price") * F.col("quantity").cast("double")).alias("approx_revenue"))
     return per.orderBy(F.col("approx_revenue").desc(), F.col("product_id")).limit(k)

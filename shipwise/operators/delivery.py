@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwise.functions import parse_order_ts, round_half_away, round_half_even, year_month
+from shipwise.functions import exact_sum, parse_order_ts, round_half_away, round_half_even, year_month
 from shipwise.schemas import LATE_STATUS, STANDARD_MODES
 
 Tables = dict[str, DataFrame]
@@ -155,13 +155,19 @@ def late_rate_by_mode(t: Tables, modes: list[str] | None = None) -> DataFrame:
         "shipping_mode", (F.col("late").cast("double") * 100.0 / F.col("n")).alias("late_rate"))
 
 
+def _seconds_between(start, end):
+    """Seconds between two local times, whatever the session's time zone."""
+    of_day = lambda ts: F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.date_diff(end, start).cast("bigint") * 86400 + of_day(end) - of_day(start)
+
+
 def _lead_seconds(t: Tables) -> DataFrame:
     joined = t["shipping"].select("order_id", "shipping_mode", "days_actual", "ship_date").join(
         t["orders"].select(F.col("id").alias("order_id"), "order_date"), "order_id")
     return joined.select(
         "order_id", "shipping_mode", "days_actual",
         parse_order_ts("order_date").alias("order_ts"), parse_order_ts("ship_date").alias("ship_ts"),
-    ).withColumn("lead_seconds", F.timestamp_diff("SECOND", F.col("order_ts"), F.col("ship_ts")))
+    ).withColumn("lead_seconds", _seconds_between(F.col("order_ts"), F.col("ship_ts")))
 
 
 def order_lead_time(t: Tables) -> DataFrame:
@@ -213,12 +219,6 @@ def late_risk_by_customer_segment(t: Tables) -> DataFrame:
     return per.withColumn("late_rate", F.col("late_orders") / F.col("orders"))
 
 
-def exact_sum(c):
-    """Sum of a double column taken in decimal, so the total does not
-    depend on row order or partitioning, returned as a double."""
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
-
-
 def loss_making_orders_by_market(t: Tables) -> DataFrame:
     """Per destination market: orders, loss-making orders and their total loss."""
     loss = F.col("profit_per_order") < 0
@@ -239,13 +239,12 @@ def delivery_status_mix(t: Tables) -> DataFrame:
 
 def late_rate_by_product(t: Tables) -> DataFrame:
     """Per product: its lines, the lines of orders flagged late, and the share."""
-    joined = (
-        t["order_items"].select("order_id", "product_id")
-        .join(t["shipping"].select("order_id", "late_delivery_risk"), "order_id")
-        .join(t["products"].select(F.col("id").alias("product_id"), "product_name"), "product_id")
-    )
-    per = joined.groupBy("product_id", "product_name").agg(
+    per = t["order_items"].select("order_id", "product_id").join(
+        t["shipping"].select("order_id", "late_delivery_risk"), "order_id"
+    ).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("late_delivery_risk") == 1).alias("late_lines"))
+    names = t["products"].select(F.col("id").alias("product_id"), "product_name")
+    per = per.join(names, "product_id").select("product_id", "product_name", "lines", "late_lines")
     return per.withColumn("late_rate", F.col("late_lines") / F.col("lines"))
 
 

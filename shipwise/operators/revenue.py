@@ -1,42 +1,52 @@
 """Revenue at risk from late deliveries, its monthly trend and a forecast.
 
 Line revenue is the product's list price times the quantity (discounts and
-order status are ignored).  Money is summed in decimal so totals do not
-depend on row order, and returned as doubles.
+order status are ignored).  Totals don't depend on row order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwise.functions import parse_order_ts, round_half_even, year_month
+from shipwise.functions import exact_sum, parse_order_ts, round_half_even, year_month
 
 Tables = dict[str, DataFrame]
-MONEY = "decimal(38,6)"
 
 
-def _priced_lines(t: Tables, product_cols: list[str] | None = None, order_cols: list[str] | None = None) -> DataFrame:
-    """orders ⋈ shipping (1:1, order grain) ⋈ order_items ⋈ products, one
-    row per line with its list-price revenue ``_rev`` in decimal."""
-    per_order = t["orders"].select(F.col("id").alias("order_id"), "order_date", *(order_cols or [])).join(
+def _shipped_lines(t: Tables, order_cols: dict[str, Column] | None = None) -> DataFrame:
+    """One row per line of an order with a shipment, with the late flag."""
+    named = [c.alias(name) for name, c in (order_cols or {}).items()]
+    per_order = t["orders"].select(F.col("id").alias("order_id"), *named).join(
         t["shipping"].select("order_id", "late_delivery_risk"), "order_id")
-    return (
-        per_order
-        .join(t["order_items"].select(F.col("id").alias("item_id"), "order_id", "product_id", "quantity"), "order_id")
-        .join(t["products"].select(F.col("id").alias("product_id"), "product_price", *(product_cols or [])),
-              "product_id")
-        .withColumn("_rev", F.col("product_price").cast(MONEY) * F.col("quantity"))
-    )
+    lines = t["order_items"].select(F.col("id").alias("item_id"), "order_id", "product_id", "quantity")
+    return per_order.join(lines, "order_id")
+
+
+def _prices(t: Tables, *cols: str) -> DataFrame:
+    return t["products"].select(F.col("id").alias("product_id"), "product_price", *cols)
+
+
+def product_revenue(t: Tables, order_cols: dict[str, Column] | None = None, *product_cols: str) -> DataFrame:
+    """Lines and revenue per product, late flag and ``order_cols``.
+
+    Quantities are summed before the price is joined, so a product that is on
+    most lines reaches the join as a few rows.
+    """
+    keys = [*(order_cols or {}), "product_id", "late_delivery_risk"]
+    sold = _shipped_lines(t, order_cols).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity"))
+    revenue = F.col("product_price") * F.col("quantity").cast("double")
+    return sold.join(_prices(t, *product_cols), "product_id").withColumn("revenue", revenue)
 
 
 def _risk_sums(df: DataFrame, *keys: str) -> DataFrame:
     late = F.col("late_delivery_risk") == 1
     grouped = df.groupBy(*keys) if keys else df.groupBy()
     out = grouped.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("_rev").cast("double").alias("total_revenue"),
-        F.coalesce(F.sum(F.when(late, F.col("_rev"))), F.lit(0).cast(MONEY)).cast("double").alias("revenue_at_risk"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        exact_sum(F.col("revenue")).alias("total_revenue"),
+        F.coalesce(exact_sum(F.when(late, F.col("revenue"))), F.lit(0.0)).alias("revenue_at_risk"),
     )
     pct = F.try_divide(F.col("revenue_at_risk") * 100.0, F.when(F.col("total_revenue") != 0, F.col("total_revenue")))
     return out.withColumn("pct_at_risk", round_half_even(pct, 2))
@@ -45,7 +55,7 @@ def _risk_sums(df: DataFrame, *keys: str) -> DataFrame:
 def revenue_at_risk(t: Tables) -> DataFrame:
     """Total list-price revenue, the part on orders flagged late, and its
     percentage (rounded half to even to 2 decimals)."""
-    return _risk_sums(_priced_lines(t)).select("total_revenue", "revenue_at_risk", "pct_at_risk")
+    return _risk_sums(product_revenue(t)).select("total_revenue", "revenue_at_risk", "pct_at_risk")
 
 
 def revenue_at_risk_by_category(t: Tables) -> DataFrame:
@@ -53,28 +63,23 @@ def revenue_at_risk_by_category(t: Tables) -> DataFrame:
     Categories are joined to products first, at product grain."""
     products = t["products"].join(
         t["categories"].select(F.col("id").alias("category_id"), "category_name"), "category_id")
-    return _risk_sums(_priced_lines({**t, "products": products}, ["category_name"]), "category_name")
+    return _risk_sums(product_revenue({**t, "products": products}, None, "category_name"), "category_name")
 
 
 def revenue_at_risk_by_market(t: Tables) -> DataFrame:
     """Revenue and revenue at risk per order destination market."""
-    return _risk_sums(_priced_lines(t, order_cols=["market"]), "market")
+    return _risk_sums(product_revenue(t, {"market": F.col("market")}), "market")
 
 
 def line_revenue(t: Tables) -> DataFrame:
     """Per line: order date and month, revenue, late flag and revenue at risk."""
-    return _line_revenue(t).drop("_rev")
-
-
-def _line_revenue(t: Tables) -> DataFrame:
-    lines = _priced_lines(t)
-    return lines.select(
+    revenue = F.col("product_price") * F.col("quantity")
+    return _shipped_lines(t, {"order_date": F.col("order_date")}).join(_prices(t), "product_id").select(
         "item_id", "order_id", "order_date",
         year_month(parse_order_ts("order_date")).alias("order_month"),
-        (F.col("product_price") * F.col("quantity")).alias("order_revenue"),
+        revenue.alias("order_revenue"),
         "late_delivery_risk",
-        (F.col("product_price") * F.col("quantity") * F.col("late_delivery_risk")).alias("at_risk_revenue"),
-        F.col("_rev"),
+        (revenue * F.col("late_delivery_risk")).alias("at_risk_revenue"),
     )
 
 
@@ -82,10 +87,10 @@ def monthly_revenue(t: Tables) -> DataFrame:
     """Monthly total and at-risk revenue with a 0-based index over the
     months present (calendar gaps closed).  The index window runs over one
     row per month."""
-    lines = _line_revenue(t).where(F.col("order_month").isNotNull())
-    per = lines.groupBy("order_month").agg(
-        F.sum("_rev").cast("double").alias("total_revenue"),
-        F.sum(F.col("_rev") * F.col("late_delivery_risk")).cast("double").alias("revenue_at_risk"),
+    per_product = product_revenue(t, {"order_month": year_month(parse_order_ts("order_date"))})
+    per = per_product.where(F.col("order_month").isNotNull()).groupBy("order_month").agg(
+        exact_sum(F.col("revenue")).alias("total_revenue"),
+        exact_sum(F.col("revenue") * F.col("late_delivery_risk")).alias("revenue_at_risk"),
     )
     return per.withColumn("month_index", (F.row_number().over(Window.orderBy("order_month")) - 1).cast("bigint"))
 
@@ -96,19 +101,20 @@ def fit_revenue_trend(monthly: DataFrame) -> DataFrame:
     Two passes over the monthly rows: means first, then centred sums, so
     the fit does not suffer from cancellation.  r2 = Sxy^2 / (Sxx Syy); one
     month gives slope 0, the month's total as intercept and r2 NULL; equal
-    totals give r2 = 1.
+    totals give r2 = 1.  Without any month there is one row with 0 months
+    and no line (NULL).
     """
     x, y = F.col("month_index").cast("double"), F.col("total_revenue")
     means = monthly.agg(
         F.count(F.lit(1)).alias("n_months"), F.avg(x).alias("mx"),
-        F.avg(y.cast(MONEY)).cast("double").alias("my"))
+        (exact_sum(y) / F.count(y)).alias("my"))
     centred = monthly.crossJoin(F.broadcast(means)).agg(
-        F.first("n_months").alias("n_months"), F.first("mx").alias("mx"), F.first("my").alias("my"),
+        F.count(F.lit(1)).alias("n_months"), F.first("mx").alias("mx"), F.first("my").alias("my"),
         F.sum((x - F.col("mx")) * (y - F.col("my"))).alias("sxy"),
         F.sum((x - F.col("mx")) * (x - F.col("mx"))).alias("sxx"),
         F.sum((y - F.col("my")) * (y - F.col("my"))).alias("syy"),
-    ).where(F.col("n_months") > 0)
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+    )
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).when(F.col("n_months") > 0, F.lit(0.0))
     r2 = (F.when(F.col("n_months") < 2, F.lit(None).cast("double"))
           .when(F.col("syy") == 0, F.lit(1.0))
           .otherwise(F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))))
@@ -117,11 +123,18 @@ def fit_revenue_trend(monthly: DataFrame) -> DataFrame:
         r2.alias("r2"), F.col("n_months").cast("bigint").alias("n_months"))
 
 
+def _months(first: Column, horizon: int) -> Column:
+    """Month indexes from ``first`` to ``horizon - 1`` months after the
+    observed ones; none if that ends before it begins."""
+    last = F.col("n_months") + F.lit(horizon - 1)
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
 def forecast_revenue_at_risk(fit: DataFrame, risk: DataFrame, horizon: int = 12) -> DataFrame:
     """Trend value and at-risk share for the ``horizon`` months after the
     last observed one (month indexes n .. n + horizon - 1)."""
     base = fit.crossJoin(F.broadcast(risk.select("pct_at_risk")))
-    idx = F.explode(F.sequence(F.col("n_months"), F.col("n_months") + F.lit(horizon - 1)))
+    idx = F.explode(_months(F.col("n_months"), horizon))
     rows = base.select("slope", "intercept", "pct_at_risk", idx.alias("month_index"))
     forecast = F.col("intercept") + F.col("slope") * F.col("month_index")
     return rows.select(
@@ -133,7 +146,7 @@ def forecast_summary(fit: DataFrame, risk: DataFrame, horizon: int = 12) -> Data
     """The at-risk percentage, the fit's r2 and the at-risk revenue
     projected over the horizon (summed in month order)."""
     base = fit.crossJoin(F.broadcast(risk.select("pct_at_risk")))
-    months = F.sequence(F.col("n_months"), F.col("n_months") + F.lit(horizon - 1))
+    months = _months(F.col("n_months"), horizon)
     values = F.transform(months, lambda i: (F.col("intercept") + F.col("slope") * i) * F.col("pct_at_risk") / 100.0)
     total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
     return base.select(F.col("pct_at_risk").alias("late_rate"), "r2", total.alias("projected_at_risk"))
@@ -143,7 +156,7 @@ def revenue_risk_series(monthly: DataFrame, fit: DataFrame, risk: DataFrame, hor
     """History and forecast of revenue at risk as one series: actual values
     below n (NULL after), the trend times the at-risk share everywhere."""
     base = fit.crossJoin(F.broadcast(risk.select("pct_at_risk")))
-    idx = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_months") + F.lit(horizon - 1)))
+    idx = F.explode(_months(F.lit(0).cast("bigint"), horizon))
     rows = base.select("slope", "intercept", "pct_at_risk", "n_months", idx.alias("month_index"))
     actual = monthly.select("month_index", "revenue_at_risk")
     trend = (F.col("intercept") + F.col("slope") * F.col("month_index")) * F.col("pct_at_risk") / 100.0

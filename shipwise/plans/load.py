@@ -112,9 +112,10 @@ def written_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-# Resolved warehouse folders, per Spark application and export input.  The
-# input is fingerprinted once per application; a new load replaces the entry.
-_RESOLVED: dict[tuple[str, str], tuple[str, str]] = {}
+# Warehouse folders found before, by Spark application and warehouse root.
+# The root names the input's fingerprint, which every job computes anew, so a
+# changed input is never answered from an old load.
+_RESOLVED: dict[tuple[str, str], str] = {}
 
 
 def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
@@ -127,21 +128,21 @@ def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
 def ensure_warehouse(spark: SparkSession, export_path: str) -> tuple[str, str]:
     """Load the export at ``export_path`` unless a committed load of the
     same input exists; returns the run folder and the root."""
-    key = (spark.sparkContext.applicationId, export_path)
-    if key in _RESOLVED:
-        return _RESOLVED[key]
     root, fp = warehouse_root(spark, export_path)
+    key = (spark.sparkContext.applicationId, root)
+    if key in _RESOLVED:
+        return _RESOLVED[key], root
     run_id = WH.latest_run(spark, root, fp)
     if run_id is None:
         load_order_export(spark, read_order_export(spark, export_path), root, fp)
         run_id = WH.latest_run(spark, root, fp)
-    _RESOLVED[key] = (WH.run_dir(root, run_id), root)
-    return _RESOLVED[key]
+    _RESOLVED[key] = WH.run_dir(root, run_id)
+    return _RESOLVED[key], root
 
 
-def forget_resolved(spark: SparkSession, export_path: str) -> None:
+def forget_resolved(spark: SparkSession, root: str) -> None:
     """Drop the remembered folder so the next lookup finds the newest run."""
-    _RESOLVED.pop((spark.sparkContext.applicationId, export_path), None)
+    _RESOLVED.pop((spark.sparkContext.applicationId, root), None)
 
 
 def warehouse_tables(spark: SparkSession, export_path: str) -> dict[str, DataFrame]:

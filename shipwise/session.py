@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 # Version of the stored layout (tables, reports, run folders).  State
 # written by another layout version is never reused.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def state_dir(spark: SparkSession, kind: str, key: str) -> str:
@@ -39,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not warehouse:
+    on_one_machine = spark.sparkContext.master.split("[")[0] == "local"
+    if not warehouse or not on_one_machine and warehouse.startswith(("file:", "/", "spark-warehouse")):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     path = f"{warehouse.rstrip('/')}/_shipwise_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
@@ -49,11 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short hash of the files under ``paths`` (names, sizes, modification
-    times), computed by a Spark job over file metadata only."""
+    times), computed by a Spark job over file metadata only.  Hashes of the
+    files are combined without regard to order, so no task holds a list."""
     files = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
-    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
-    row = files.agg(F.md5(F.array_join(F.array_sort(F.collect_list(entry)), ";")).alias("h")).first()
-    return (row["h"] or "empty")[:16]
+    entry = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(entry), F.sum(entry.cast("decimal(38,0)"))).first()
+    return hashlib.md5("|".join(map(str, row)).encode()).hexdigest()[:16] if row[0] else "empty"
+
+
+def path_key(*paths: str) -> str:
+    """A short hash of the paths themselves, whatever files they hold."""
+    return hashlib.md5("|".join(paths).encode()).hexdigest()[:16]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

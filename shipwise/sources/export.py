@@ -101,8 +101,9 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
     """
     ddl = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
     parsed = records.select("line_no", "record", F.from_csv("record", ddl, _CSV_OPTIONS).alias("r"))
-    # fields = separators outside quoted sections + 1
-    unquoted = F.regexp_replace("record", r'"([^"]|"")*"', "")
+    # fields = separators outside quoted sections + 1 (a doubled quote ends
+    # one section and begins the next)
+    unquoted = F.regexp_replace("record", r'"[^"]*"', "")
     n_fields = F.size(F.split(unquoted, ",", -1))
     return parsed.select(
         "line_no",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,21 @@ def commit_run(spark: SparkSession, root: str, run_id: str, fingerprint: str, ki
         .coalesce(1).write.mode("append").parquet(f"{root}/{COMMIT_LOG}")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is no such path.
+    Any other failure is raised: a table that can't be read isn't empty."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def latest_run(spark: SparkSession, root: str, fingerprint: str | None = None, kind: str = "load") -> str | None:
     """The newest committed run id (optionally for one input fingerprint)."""
-    try:
-        log = spark.read.parquet(f"{root}/{COMMIT_LOG}")
-    except Exception:
+    log = read_if_exists(spark, f"{root}/{COMMIT_LOG}")
+    if log is None:
         return None
     log = log.where(F.col("kind") == kind)
     if fingerprint is not None:
@@ -73,6 +84,9 @@ def query_tables(spark: SparkSession, folder: str, sql: str) -> DataFrame:
     The views live in a fresh session that shares this session's context,
     so they never replace views of the same name the caller has made."""
     isolated = spark.newSession()
+    for row in spark.sql("SET").collect():  # the caller's settings hold for the query too
+        if row["key"].startswith("spark.sql.") and spark.conf.isModifiable(row["key"]):
+            isolated.conf.set(row["key"], row["value"])
     for name in TABLE_NAMES:
         isolated.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
     return isolated.sql(sql)

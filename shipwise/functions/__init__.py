@@ -8,6 +8,7 @@ from shipwise.functions.text import (
     is_int_text,
     is_real_text,
     parse_order_ts,
+    seconds_between,
     year_month,
 )
 from shipwise.functions.money import exact_sum
@@ -15,5 +16,5 @@ from shipwise.functions.rounding import round_half_away, round_half_even
 
 __all__ = [
     "is_blank", "not_blank", "lenient_int", "lenient_real", "is_int_text", "is_real_text",
-    "parse_order_ts", "year_month", "exact_sum", "round_half_away", "round_half_even",
+    "parse_order_ts", "seconds_between", "year_month", "exact_sum", "round_half_away", "round_half_even",
 ]

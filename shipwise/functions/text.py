@@ -83,3 +83,9 @@ def year_month(ts: Column) -> Column:
         F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"),
         F.lpad(F.month(ts).cast("string"), 2, "0"),
     ))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds between two local times, whatever the session's time zone."""
+    of_day = lambda ts: F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.date_diff(end, start).cast("bigint") * 86400 + of_day(end) - of_day(start)

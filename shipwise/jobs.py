@@ -20,12 +20,14 @@ from shipwise.operators import delivery as A
 from shipwise.operators import normalize as N
 from shipwise.operators import quality as Q
 from shipwise.operators import revenue as R
+from shipwise.operators import service as SV
 from shipwise.plans import classify as C
 from shipwise.plans import forecast as FC
+from shipwise.plans import history as H
 from shipwise.plans import load as L
 from shipwise.plans import report as RP
 from shipwise.plans import upsert as U
-from shipwise.session import input_fingerprint, state_dir
+from shipwise.session import path_key, source_state, state_dir
 from shipwise.sources import export as S
 from shipwise.sources import warehouse as WH
 from shipwise.streaming import delta as ST
@@ -63,13 +65,16 @@ def read_order_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     The parsed records and the list of short records (fewer than 53
     fields) are written below the shared state folder; short records are
     kept, padded with '', rather than failing the read."""
+    return _csv_records(spark, data_dir).drop("n_fields")
+
+
+def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/{CSV_LINES}"
-    out = _state_root(spark, "csv_records", path)
-    parsed = S.read_order_export_csv(spark.read.parquet(path))
-    parsed.write.mode("overwrite").parquet(f"{out}/records")
+    out = WH.run_dir(state_dir(spark, "csv_records", path_key(path)), WH.new_run_id())
+    S.read_order_export_csv(spark.read.parquet(path)).write.parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
-    S.short_csv_records(records).write.mode("overwrite").parquet(f"{out}/short_records")
-    return records.drop("n_fields")
+    S.short_csv_records(records).write.parquet(f"{out}/short_records")
+    return records
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven tables as first built and the rule report beside
     the loaded warehouse, and returns the report."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
-    first = f"{folder}/{L.REPORTS}/first_built"
+    out = WH.run_dir(f"{folder}/{L.REPORTS}/constraint_check", WH.new_run_id())
+    first = f"{out}/first_built"
     staged = _staged(spark, data_dir)
     stage = _stage(spark, data_dir)
     # customers, products, departments, orders and shipping as first built
@@ -160,21 +166,37 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     WH.write_tables({"categories": N.build_categories(staged),
                      "order_items": N.build_order_items(staged, stage["orders"])}, first)
     tables = {**stage, **WH.read_tables(spark, first, ["categories", "order_items"])}
-    report = f"{folder}/{L.REPORTS}/constraint_check"
-    Q.check_constraints(tables).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report)
+    Q.check_constraints(tables).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 # --- load and month removal --------------------------------------------------
 
-def load_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_export(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """A fresh full-refresh load of the export (a new committed run)."""
     root, fp = L.warehouse_root(spark, _export(data_dir))
-    counts = L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp)
+    counts = L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp, threshold)
     L.forget_resolved(spark, root)
     return counts
 
 
+def load_order_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads export files stored as text lines into their own warehouse.
+
+    Short records are padded and listed beside the parsed ones."""
+    root = state_dir(spark, "warehouse_csv", path_key(f"{data_dir}/{CSV_LINES}"))
+    return L.load_order_export(spark, _csv_records(spark, data_dir).select(*S.EXPORT_COLUMNS), root)
+
+
+def load_order_export_files(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                            multi_line: bool = True) -> DataFrame:
+    """Loads CSV export files (a file, a folder or a pattern) into their own
+    warehouse.  Without ``multi_line`` large files are split over tasks, but
+    no quoted field may hold a line break."""
+    root = state_dir(spark, "warehouse_files", path_key(path))
+    return L.load_order_export(spark, S.read_order_export_files(spark, path, encoding, multi_line), root)
+
+
 def monthly_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per order for each order month, before month removal."""
     t = _stage(spark, data_dir)
@@ -186,15 +208,15 @@ def typical_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.typical_items_per_order(monthly_items_per_order(spark, data_dir))
 
 
-def incomplete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_months(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Months whose lines per order fall below 60% of the typical value."""
     stats = monthly_items_per_order(spark, data_dir)
-    return D.incomplete_months(stats, D.typical_items_per_order(stats))
+    return D.incomplete_months(stats, D.typical_items_per_order(stats), threshold)
 
 
-def incomplete_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_month_orders(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Every order placed in a flagged month."""
-    return D.incomplete_month_orders(_stage(spark, data_dir)["orders"], incomplete_months(spark, data_dir))
+    return D.incomplete_month_orders(_stage(spark, data_dir)["orders"], incomplete_months(spark, data_dir, threshold))
 
 
 def cascade_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,8 +240,8 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     conflicts = spark.read.parquet(f"{folder}/{L.REPORTS}/conflicting_item_ids")
     rejected = Q.quarantine_rejected_lines(S.read_order_export(spark, _export(data_dir)), stage["orders"],
                                            final["orders"], conflicts)
-    path = f"{folder}/{L.REPORTS}/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    path = WH.run_dir(f"{folder}/{L.REPORTS}/quarantine", WH.new_run_id())
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -233,9 +255,9 @@ def query_tables(spark: SparkSession, data_dir: str,
 
 # --- delivery analyses -------------------------------------------------------
 
-def top_quantity_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_quantity_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten lines with the largest quantities and their actual/scheduled day ratio."""
-    return A.top_quantity_items(_w(spark, data_dir))
+    return A.top_quantity_items(_w(spark, data_dir), k)
 
 
 def avg_late_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,14 +280,14 @@ def monthly_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_late_risk(_w(spark, data_dir))
 
 
-def category_region_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_region_delay(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
     """Mean delay per category and order region, for groups of at least ten orders."""
-    return A.category_region_delay(_w(spark, data_dir))
+    return A.category_region_delay(_w(spark, data_dir), min_orders)
 
 
-def worst_category_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_category_regions(spark: SparkSession, data_dir: str, k: int = 15, min_orders: int = 10) -> DataFrame:
     """The fifteen category-region pairs with the longest mean delay."""
-    return A.worst_category_regions(_w(spark, data_dir))
+    return A.worst_category_regions(_w(spark, data_dir), k, min_orders)
 
 
 def late_rate_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +341,36 @@ def late_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_rate_by_region(_w(spark, data_dir))
 
 
+def daily_on_time_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shipments on time per order region and day."""
+    return SV.daily_on_time_by_region(_w(spark, data_dir))
+
+
+def open_orders_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed, shipped and still open at the end of each day, per region."""
+    return SV.open_orders_by_region_day(_w(spark, data_dir))
+
+
+def reorder_after_late_delivery(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How often customers order again, per delivery status of the order before."""
+    return SV.reorder_after_late_delivery(_w(spark, data_dir), days)
+
+
+def repeat_customer_late_exposure(spark: SparkSession, data_dir: str, min_run: int = 3) -> DataFrame:
+    """Customers with several late orders in a row."""
+    return SV.repeat_customer_late_exposure(_w(spark, data_dir), min_run)
+
+
+def scheduled_vs_actual_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against scheduled delivery days per market and shipping mode."""
+    return SV.scheduled_vs_actual_by_market(_w(spark, data_dir))
+
+
+def inconsistent_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose amounts don't add up."""
+    return SV.inconsistent_line_amounts(_w(spark, data_dir))
+
+
 # --- revenue at risk -----------------------------------------------------------
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,29 +403,34 @@ def fit_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.fit_revenue_trend(R.monthly_revenue(_w(spark, data_dir)))
 
 
-def forecast_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_revenue_at_risk(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Trend revenue and revenue at risk for the next twelve months."""
     t = _w(spark, data_dir)
-    return R.forecast_revenue_at_risk(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t))
+    return R.forecast_revenue_at_risk(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t), horizon)
 
 
-def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_summary(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """At-risk percentage, fit quality and the projected twelve-month risk."""
     t = _w(spark, data_dir)
-    return R.forecast_summary(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t))
+    return R.forecast_summary(R.fit_revenue_trend(R.monthly_revenue(t)), R.revenue_at_risk(t), horizon)
 
 
-def revenue_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_risk_series(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """History and forecast of revenue at risk as one chart series."""
     t = _w(spark, data_dir)
     monthly = R.monthly_revenue(t)
-    return R.revenue_risk_series(monthly, R.fit_revenue_trend(monthly), R.revenue_at_risk(t))
+    return R.revenue_risk_series(monthly, R.fit_revenue_trend(monthly), R.revenue_at_risk(t), horizon)
 
 
-def revenue_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_risk_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """The revenue-at-risk analysis end to end, written as tables."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
-    return FC.revenue_risk_forecast(spark, _w(spark, data_dir), f"{folder}/revenue_forecast")
+    return FC.revenue_risk_forecast(spark, _w(spark, data_dir), f"{folder}/revenue_forecast", horizon)
+
+
+def backtest_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Forecasts from past months set against what those months brought."""
+    return R.backtest_revenue_forecast(R.monthly_revenue(_w(spark, data_dir)), horizon)
 
 
 # --- approximate summaries ------------------------------------------------------
@@ -388,9 +445,9 @@ def approx_delay_percentiles_by_mode(spark: SparkSession, data_dir: str) -> Data
     return X.approx_delay_percentiles_by_mode(_w(spark, data_dir))
 
 
-def approx_top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten products with the highest list-price revenue."""
-    return X.approx_top_products_by_revenue(_w(spark, data_dir))
+    return X.approx_top_products_by_revenue(_w(spark, data_dir), k)
 
 
 # --- late-delivery classifier --------------------------------------------------
@@ -405,10 +462,10 @@ def encode_late_delivery_features(spark: SparkSession, data_dir: str) -> DataFra
     return M.encode_late_delivery_features(M.late_delivery_features(_w(spark, data_dir))).drop("order_id")
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, key: str = "item_id", test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded md5-ranked 80/20 split of the feature rows."""
     features = M.late_delivery_features(_w(spark, data_dir))
-    return M.train_test_split(features.select("item_id", "order_id"))
+    return M.train_test_split(features.select("item_id", "order_id"), key, test_size, seed)
 
 
 def _classifier(spark: SparkSession, data_dir: str) -> str:
@@ -452,26 +509,31 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_classifier(spark, data_dir)}/confusion_matrix")
 
 
-def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains, evaluates and stores a new classifier run; returns its report."""
+def late_delivery_classifier(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Trains, evaluates and stores a new classifier run; returns its report.
+    ``settings`` are those of ``train_late_delivery_classifier`` (key,
+    test_size, seed, c, max_iter)."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
-    out = C.late_delivery_classifier(spark, _w(spark, data_dir), f"{folder}/classifier", "")
+    out = C.late_delivery_classifier(spark, _w(spark, data_dir), f"{folder}/classifier", "", **settings)
     return spark.read.parquet(f"{out}/classification_report")
 
 
 # --- weekly re-exports ------------------------------------------------------------
 
-def _state_root(spark: SparkSession, kind: str, *paths: str) -> str:
-    return state_dir(spark, kind, input_fingerprint(spark, *paths))
-
-
 def upsert_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weekly re-exports and rebuild the warehouse; one row per order."""
-    root = _state_root(spark, "upsert", _export(data_dir), _delta(data_dir))
+    root = source_state(spark, "upsert", _export(data_dir), _delta(data_dir))
     return U.upsert_export_delta(spark, S.read_order_export(spark, _export(data_dir)),
                                  spark.read.parquet(_delta(data_dir)), root)
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's status over the weekly re-exports, one row per version."""
+    root = state_dir(spark, "status_history", path_key(_export(data_dir), _delta(data_dir)))
+    return H.order_status_history(spark, S.read_order_export(spark, _export(data_dir)),
+                                  spark.read.parquet(_delta(data_dir)), root)
+
+
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose status, delivery status, days or late flag the re-exports changed."""
     return U.order_status_changes(S.read_order_export(spark, _export(data_dir)), spark.read.parquet(_delta(data_dir)))
@@ -485,13 +547,13 @@ def _delta_stream_source(data_dir: str) -> str:
 
 def stream_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-exports into a staging table without header copies or repeats."""
-    root = _state_root(spark, "stream_staging", _delta(data_dir))
+    root = source_state(spark, "stream_staging", _delta(data_dir))
     return ST.stream_export_delta(spark, _delta_stream_source(data_dir), root, base_path=data_dir)
 
 
 def stream_monthly_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly late-risk figures kept current as re-exports stream in."""
-    root = _state_root(spark, "stream_monthly", _delta(data_dir))
+    root = source_state(spark, "stream_monthly", _delta(data_dir))
     return ST.stream_monthly_late_risk(spark, _delta_stream_source(data_dir), root, base_path=data_dir)
 
 

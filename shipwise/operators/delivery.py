@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwise.functions import exact_sum, parse_order_ts, round_half_away, round_half_even, year_month
+from shipwise.functions import (
+    exact_sum, parse_order_ts, round_half_away, round_half_even, seconds_between, year_month,
+)
 from shipwise.schemas import LATE_STATUS, STANDARD_MODES
 
 Tables = dict[str, DataFrame]
@@ -155,19 +157,13 @@ def late_rate_by_mode(t: Tables, modes: list[str] | None = None) -> DataFrame:
         "shipping_mode", (F.col("late").cast("double") * 100.0 / F.col("n")).alias("late_rate"))
 
 
-def _seconds_between(start, end):
-    """Seconds between two local times, whatever the session's time zone."""
-    of_day = lambda ts: F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return F.date_diff(end, start).cast("bigint") * 86400 + of_day(end) - of_day(start)
-
-
 def _lead_seconds(t: Tables) -> DataFrame:
     joined = t["shipping"].select("order_id", "shipping_mode", "days_actual", "ship_date").join(
         t["orders"].select(F.col("id").alias("order_id"), "order_date"), "order_id")
     return joined.select(
         "order_id", "shipping_mode", "days_actual",
         parse_order_ts("order_date").alias("order_ts"), parse_order_ts("ship_date").alias("ship_ts"),
-    ).withColumn("lead_seconds", _seconds_between(F.col("order_ts"), F.col("ship_ts")))
+    ).withColumn("lead_seconds", seconds_between(F.col("order_ts"), F.col("ship_ts")))
 
 
 def order_lead_time(t: Tables) -> DataFrame:

@@ -166,3 +166,30 @@ def revenue_risk_series(monthly: DataFrame, fit: DataFrame, risk: DataFrame, hor
         trend.alias("trend_at_risk"),
         (F.col("month_index") >= F.col("n_months")).alias("is_forecast"),
     )
+
+
+def backtest_revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
+    """Forecasts as they would have been made at each past month.
+
+    The forecast of origin n knows the months before n alone: their trend and
+    their at-risk share.  Each is set against what the ``horizon`` months from
+    n on really brought.  Windows and joins run over one row per month.
+    """
+    x, y = F.col("month_index").cast("double"), F.col("total_revenue")
+    before = Window.orderBy("month_index").rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c: F.sum(c).over(before)
+    n, mean_x = F.col("month_index"), (F.col("month_index") - 1) / 2.0
+    # Month indexes have no gaps, so their squared deviations sum to n(n^2-1)/12.
+    slope = (total(x * y) - mean_x * total(y)) / (n * (n * n - 1) / 12.0)
+    origins = monthly.select(
+        n.alias("origin"), slope.alias("slope"), total(y).alias("sum_y"), total(F.col("revenue_at_risk")).alias("sum_risk"),
+    ).where("origin >= 2")
+    share = F.try_divide(F.col("sum_risk"), F.when(F.col("sum_y") != 0, F.col("sum_y"))) * 100.0
+    ahead = origins.select(
+        "origin", "slope", (F.col("sum_y") / F.col("origin") - F.col("slope") * (F.col("origin") - 1) / 2.0).alias("intercept"),
+        round_half_even(share, 2).alias("pct"),
+        F.explode(F.slice(F.sequence(F.col("origin"), F.col("origin") + horizon), 1, horizon)).alias("month_index"))
+    forecast = F.col("intercept") + F.col("slope") * F.col("month_index")
+    return ahead.join(monthly, "month_index").select(
+        "origin", "month_index", forecast.alias("forecast_revenue"), (forecast * F.col("pct") / 100.0).alias("forecast_at_risk"),
+        F.col("total_revenue").alias("actual_revenue"), F.col("revenue_at_risk").alias("actual_at_risk"))

@@ -1,10 +1,11 @@
 """Applying weekly re-exports to the warehouse.
 
-State lives in versions of the merged export rows (``kept``).  Each version
-is written in full and then committed with the cumulative list of applied
-batches, so a stopped run resumes from the last committed version: nothing
-is lost and no batch is applied twice.  Because the latest batch of a line
-wins, applying batches one at a time or all at once gives the same rows.
+Every application writes the rows of its own new batches and commits them
+with the batch numbers, so it writes in proportion to what is new.  The
+merged rows are the export and all committed batches, of which the latest
+batch of each line wins on reading.  A stopped run leaves nothing behind that
+counts: no batch is lost or applied twice, and applying batches one at a time
+or all at once gives the same rows.
 """
 
 from __future__ import annotations
@@ -22,45 +23,55 @@ from shipwise.sources.export import drop_header_rows
 KEPT = "kept"
 
 
-def applied_batches(spark: SparkSession, root: str) -> tuple[str | None, list[int]]:
-    """The latest committed version and the batches it includes."""
-    version = WH.latest_run(spark, root, kind=KEPT)
-    if version is None:
-        return None, []
-    rows = spark.read.parquet(f"{WH.run_dir(root, version)}/batches").collect()
-    return version, sorted(r[BATCH] for r in rows)
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed applications under ``root``, oldest first."""
+    log = WH.read_if_exists(spark, f"{root}/{WH.COMMIT_LOG}")
+    rows = [] if log is None else log.where(F.col("kind") == KEPT).select("run_id").distinct().collect()
+    return sorted(r["run_id"] for r in rows)
 
 
-def apply_export_delta(spark: SparkSession, export_raw: DataFrame, delta_raw: DataFrame, root: str) -> str:
-    """Merge every batch of ``delta_raw`` not yet applied; returns the
-    folder of the current version of the merged rows."""
-    version, done = applied_batches(spark, root)
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batch numbers that all committed applications include."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return []
+    rows = spark.read.parquet(*[f"{WH.run_dir(root, v)}/batches" for v in versions]).distinct().collect()
+    return sorted(r[BATCH] for r in rows)
+
+
+def apply_export_delta(spark: SparkSession, delta_raw: DataFrame, root: str) -> list[int]:
+    """Store every batch of ``delta_raw`` not yet applied; returns their numbers."""
     delta = drop_header_rows(delta_raw)
-    batches = [r[BATCH] for r in delta.select(BATCH).distinct().collect()]
-    pending = sorted(b for b in batches if b not in set(done))
-    if version is not None and not pending:
-        return WH.run_dir(root, version)
-    base = (spark.read.parquet(f"{WH.run_dir(root, version)}/rows") if version is not None
-            else as_batch(drop_header_rows(export_raw), 0))
-    incoming = delta.where(F.col(BATCH).isin(pending)).select(*EXPORT_COLUMNS, BATCH)
-    new_version = WH.new_run_id()
-    out = WH.run_dir(root, new_version)
-    latest_lines(base.unionByName(incoming)).write.mode("overwrite").parquet(f"{out}/rows")
-    spark.createDataFrame([(b,) for b in sorted(set(done) | set(pending))], f"{BATCH} bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/batches")
-    WH.commit_run(spark, root, new_version, "", kind=KEPT)
-    return out
+    done = set(applied_batches(spark, root))
+    pending = sorted(r[BATCH] for r in delta.select(BATCH).distinct().collect() if r[BATCH] not in done)
+    if pending:
+        version = WH.new_run_id()
+        out = WH.run_dir(root, version)
+        delta.where(F.col(BATCH).isin(pending)).select(*EXPORT_COLUMNS, BATCH).write.parquet(f"{out}/rows")
+        spark.createDataFrame([(b,) for b in pending], f"{BATCH} bigint").coalesce(1).write.parquet(f"{out}/batches")
+        WH.commit_run(spark, root, version, "", kind=KEPT)
+    return pending
+
+
+def merged_rows(spark: SparkSession, export_raw: DataFrame, root: str) -> DataFrame:
+    """The export with all applied batches merged in."""
+    rows = as_batch(drop_header_rows(export_raw), 0)
+    versions = committed_versions(spark, root)
+    if versions:
+        rows = rows.unionByName(spark.read.parquet(*[f"{WH.run_dir(root, v)}/rows" for v in versions]))
+    return latest_lines(rows)
 
 
 def upsert_export_delta(spark: SparkSession, export_raw: DataFrame, delta_raw: DataFrame, root: str) -> DataFrame:
     """Apply the re-exports, rebuild the seven tables from the merged rows
     exactly as the load does (month removal included) and return one row
     per order with its status and shipping figures."""
-    kept_dir = apply_export_delta(spark, export_raw, delta_raw, root)
-    wh_root = f"{kept_dir}/warehouse"
-    if WH.latest_run(spark, wh_root) is None:
-        L.load_order_export(spark, spark.read.parquet(f"{kept_dir}/rows").select(*EXPORT_COLUMNS), wh_root)
-    t = WH.read_warehouse(spark, wh_root)
+    apply_export_delta(spark, delta_raw, root)
+    state = ",".join(committed_versions(spark, root)[-1:])
+    wh_root = f"{root}/warehouse"
+    if WH.latest_run(spark, wh_root, state) is None:
+        L.load_order_export(spark, merged_rows(spark, export_raw, root).select(*EXPORT_COLUMNS), wh_root, state)
+    t = WH.read_warehouse(spark, wh_root, state)
     return orders_with_shipping(t["orders"], t["shipping"])
 
 

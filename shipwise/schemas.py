@@ -136,3 +136,4 @@ NOT_NULL_COLUMNS: dict[str, list[str]] = {
 # text that marks a late shipment.
 STANDARD_MODES: list[str] = ["First Class", "Same Day", "Second Class", "Standard Class"]
 LATE_STATUS = "Late delivery"
+ON_TIME_STATUSES = ["Shipping on time", "Advance shipping"]

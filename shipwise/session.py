@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,37 @@ def path_key(*paths: str) -> str:
     return hashlib.md5("|".join(paths).encode()).hexdigest()[:16]
 
 
+def source_state(spark: SparkSession, kind: str, *paths: str) -> str:
+    """Folder for a job's progress on the files under ``paths``.
+
+    It stays the same while files are added.  Once a file that was there
+    before has changed or gone, what was made of it no longer holds, and the
+    job starts over in a new folder.
+    """
+    root = state_dir(spark, kind, path_key(*paths))
+    files = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+    known = read_if_exists(spark, f"{root}/files")
+    turn = None if known is None else known.agg(F.max("turn")).first()[0]
+    if turn is not None:
+        seen = known.where(F.col("turn") == turn).select(*files.columns)
+        if not seen.join(files, files.columns, "left_anti").isEmpty():
+            turn += 1
+    turn = turn or 1
+    files.withColumn("turn", F.lit(turn)).coalesce(1).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/turn={turn}"
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is no such path.
+    Any other failure is raised: a table that can't be read isn't empty."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from there
     (a reliable checkpoint: it survives the loss of any executor)."""

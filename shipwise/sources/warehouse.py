@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.schemas import TABLE_NAMES
+from shipwise.session import read_if_exists
 
 COMMIT_LOG = "_commits"
 
@@ -46,17 +46,6 @@ def commit_run(spark: SparkSession, root: str, run_id: str, fingerprint: str, ki
         .coalesce(1).write.mode("append").parquet(f"{root}/{COMMIT_LOG}")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where there is no such path.
-    Any other failure is raised: a table that can't be read isn't empty."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def latest_run(spark: SparkSession, root: str, fingerprint: str | None = None, kind: str = "load") -> str | None:
     """The newest committed run id (optionally for one input fingerprint)."""
     log = read_if_exists(spark, f"{root}/{COMMIT_LOG}")

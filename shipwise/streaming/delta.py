@@ -72,7 +72,7 @@ def stream_export_delta(spark: SparkSession, source: str, root: str, max_files:
             # first, reading one column of the staging table; only rows whose
             # hash was seen are compared column by column.
             seen = spark.read.parquet(staging).where(F.col(MICRO) < batch_id)
-            maybe = fresh.join(seen.select("_row_key").distinct(), "_row_key", "left_semi")
+            maybe = fresh.join(seen.select("_row_key"), "_row_key", "left_semi")
             candidates = seen.join(maybe.select("_row_key"), "_row_key", "left_semi").select("_row_key", *EXPORT_COLUMNS)
             same = [maybe["_row_key"] == candidates["_row_key"]] + [
                 maybe[c].eqNullSafe(candidates[c]) for c in EXPORT_COLUMNS]
@@ -93,19 +93,17 @@ def stream_monthly_late_risk(spark: SparkSession, source: str, root: str, max_fi
                              base_path: str | None = None) -> DataFrame:
     """Keep the monthly late-risk figures current as re-exports arrive.
 
-    Each micro-batch merges its rows into the kept rows (the latest batch
-    of each line wins), rebuilds customers, orders and shipping from them
-    and writes the monthly figures; both are versioned by micro-batch id.
+    Each micro-batch stores its rows, rebuilds customers, orders and shipping
+    from all rows received (the latest batch of each line wins) and writes the
+    monthly figures; both are versioned by micro-batch id.
     Returns the figures after the last batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        incoming = drop_header_rows(batch).select(*EXPORT_COLUMNS, BATCH)
-        previous = [r for r in _committed(spark, root) if r < _version(batch_id)]
-        if previous:
-            incoming = spark.read.parquet(f"{root}/kept/{previous[-1]}").unionByName(incoming)
-        kept_path = f"{root}/kept/{_version(batch_id)}"
-        latest_lines(incoming).write.mode("overwrite").parquet(kept_path)
-        rows = spark.read.parquet(kept_path)
+        # Only the new rows are written; the latest batch of a line wins on reading.
+        own = _version(batch_id)
+        drop_header_rows(batch).select(*EXPORT_COLUMNS, BATCH).write.mode("overwrite").parquet(f"{root}/received/{own}")
+        before = [r for r in _committed(spark, root) if r < own]
+        rows = latest_lines(spark.read.parquet(*[f"{root}/received/{v}" for v in [*before, own]]))
         customers = N.build_customers(rows)
         orders = N.build_orders(rows, customers)
         shipping = N.build_shipping(rows, orders)
@@ -121,11 +119,9 @@ def stream_monthly_late_risk(spark: SparkSession, source: str, root: str, max_fi
 
 
 def _committed(spark: SparkSession, root: str) -> list[str]:
-    try:
-        log = spark.read.parquet(f"{root}/{WH.COMMIT_LOG}").where(F.col("kind") == "monthly")
-    except Exception:
-        return []
-    return sorted({r["run_id"] for r in log.select("run_id").collect()})
+    log = WH.read_if_exists(spark, f"{root}/{WH.COMMIT_LOG}")
+    rows = [] if log is None else log.where(F.col("kind") == "monthly").select("run_id").distinct().collect()
+    return sorted(r["run_id"] for r in rows)
 
 
 def stream_batch_quality(delta_raw: DataFrame) -> DataFrame:

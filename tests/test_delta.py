@@ -56,11 +56,11 @@ def test_upsert_batch_by_batch_equals_all_at_once(spark, data_root, scratch):
     batches = sorted(r[0] for r in delta.select(BATCH).distinct().collect())
     root = f"{scratch}/upsert"
     for b in batches[:3]:
-        U.apply_export_delta(spark, export, delta.where(F.col(BATCH) == b), root)
+        assert U.apply_export_delta(spark, delta.where(F.col(BATCH) == b), root) == [b]
     # re-applying an applied batch is a no-op
-    U.apply_export_delta(spark, export, delta.where(F.col(BATCH) == batches[0]), root)
+    assert U.apply_export_delta(spark, delta.where(F.col(BATCH) == batches[0]), root) == []
     result = U.upsert_export_delta(spark, export, delta, root)
-    assert U.applied_batches(spark, root)[1] == batches
+    assert U.applied_batches(spark, root) == batches
     want = _duck(folder).execute(UPSERT_EXPORT_DELTA_SQL).fetchall()
     assert as_bag(result.collect()) == as_bag(want)
 

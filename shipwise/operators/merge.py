@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwise.functions import is_blank, lenient_int
 from shipwise.schemas import EXPORT_COLUMNS
+from shipwise.session import cut_lineage
 
 BATCH = "export_batch"
 
@@ -21,13 +22,13 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     keep only the rows of the highest batch carrying it; rows with a blank
     item id are kept from every batch.
 
-    The highest batch per id is a partially aggregated ``max`` joined back
-    on (id, batch), so even an id shared by a large share of the rows (junk
-    ids all read as 0) is reduced map-side and split by adaptive skew-join
-    handling rather than landing whole in one window partition.
+    Only ids that several batches carry can have superseded rows.  They are
+    listed once, with their highest batch, and every reader of the result
+    leaves out the older rows by that short list.
     """
-    blank = is_blank("order_item_id")
-    keyed = rows.where(~blank).withColumn("_item", lenient_int("order_item_id"))
-    top = keyed.groupBy("_item").agg(F.max(BATCH).alias(BATCH))
-    kept = keyed.join(top, ["_item", BATCH], "left_semi").drop("_item")
-    return kept.unionByName(rows.where(blank))
+    keyed = rows.withColumn("_item", F.when(~is_blank("order_item_id"), lenient_int("order_item_id")))
+    batches = keyed.where(F.col("_item").isNotNull()).groupBy("_item").agg(
+        F.min(BATCH).alias("_first"), F.max(BATCH).alias("_latest"))
+    resent = cut_lineage(batches.where("_first < _latest").select(F.col("_item").alias("_resent"), "_latest"))
+    superseded = (F.col("_item") == F.col("_resent")) & (F.col(BATCH) < F.col("_latest"))
+    return keyed.join(resent, superseded, "left_anti").drop("_item")

@@ -2,7 +2,9 @@
 
 A line's frequency is the number of the site's pages that hold it, over all
 pages of the site.  Menus, notices and slogans stand on many of a site's
-pages; lines above the boilerplate ratio are dropped from every page.
+pages; lines above the boilerplate ratio are dropped from every page.  Pages
+with the same lines count as one, so that copies of a text don't make it
+boilerplate.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
     short however many pages a site has.
     """
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    distinct = pages.select("site", keys.alias("keys")).distinct()
     on_pages = (
-        pages.select("site", F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+        distinct.select("site", F.explode("keys").alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = pages.groupBy(F.col("site").alias("_site")).agg(F.count(F.lit(1)).alias("total"))
+    totals = distinct.groupBy(F.col("site").alias("_site")).agg(F.count(F.lit(1)).alias("total"))
     frequent = on_pages.where(F.col("n") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("_site")))
     return frequent.where(F.col("n") > F.col("total") * max_ratio).groupBy("site").agg(F.collect_list("line").alias("lines"))
 
@@ -44,7 +47,7 @@ def drop_site_lines(
     lines that stay, in order), ``n_lines`` and ``n_dropped``.  Lines on
     fewer than ``min_pages`` pages stay, so small sites keep their text.
     Blank lines always stay.  Null is a site of its own; null texts stay null
-    and have no lines; repeated rows count as pages each.
+    and have no lines; copies of a text count as one page.
     """
     pages = documents.select(F.col(site).alias("site"), "text")
     boilerplate = small_side(site_boilerplate(pages, max_ratio, min_pages))

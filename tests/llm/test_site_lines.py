@@ -14,6 +14,13 @@ def test_frequent_lines_go(spark):
     assert found[200].text == "Menu\ntext 0"
 
 
+def test_copies_of_a_text_are_no_boilerplate(spark):
+    rows = [(i, f"Menu\nown line {i}", "a") for i in range(60)]
+    rows += [(100 + i, "Menu\na text met often\nand its end", "a") for i in range(30)]  # a third of the rows
+    found = {r.doc_id: r.text for r in site_line_report(documents(spark, rows)).collect()}
+    assert found == {i: f"own line {i}" if i < 100 else "a text met often\nand its end" for i, _, _ in rows}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     found = drop_site_lines(docs).select("row.*", "n_lines", "n_dropped").collect()

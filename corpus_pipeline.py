@@ -40,8 +40,8 @@ def without_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of texts that are 80% alike or more."""
+    return drop_near_duplicates(docs, min_percent=80)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by a multi-index join of MinHash signatures.
 
-A signature holds a few bits of each of 50 MinHashes, in chunks of five.  Two
+A signature holds a few bits of each of 44 MinHashes, in chunks of four.  Two
 signatures that differ in at most ``SIGNATURE_DISTANCE`` values agree, in at
 least one chunk, in all values but one, as otherwise each chunk would add two
 differences.  So every chunk is looked up once for each value left out, which
@@ -28,9 +28,10 @@ from shipwise.session import cut_lineage
 
 SHINGLE_WORDS = 5
 
-# At a similarity of 0.85 a value differs with probability 0.15; more than 19
-# of 50 values differ in about two pairs of 100,000.
-CHUNKS, CHUNK_VALUES, VALUE_BITS = 10, 5, 12
+# At a similarity of 0.8 a value differs with probability 0.2; more than 21 of
+# 44 values differ in about one pair of 100,000.  Below it, more pairs are missed.
+LEAST_PERCENT = 80
+CHUNKS, CHUNK_VALUES, VALUE_BITS = 11, 4, 16
 SIGNATURE_DISTANCE = 2 * CHUNKS - 1
 
 # Documents of a family that a task compares at once (with as many others).
@@ -133,7 +134,7 @@ def sign_texts(documents: DataFrame) -> DataFrame:
     ]))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int = 2**62) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int = 2**62) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups with the offsets where their groups start.
 
     Batches come sorted by ``keys``.  A group of more than ``most`` rows
@@ -182,7 +183,7 @@ def _ties(near, n: int) -> list[tuple[int, int]]:
 
 def _tie_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties between near signatures that share a key (batches sorted by key)."""
-    for table, starts in _groups(batches, ["key"], BLOCK_SIGNATURES):
+    for table, starts in whole_groups(batches, ["key"], BLOCK_SIGNATURES):
         nodes = table.column("node").to_numpy()
         values = _signatures(table.column("signature"))
         ends = np.append(starts[1:], len(table))
@@ -217,7 +218,7 @@ def families(classes: DataFrame) -> DataFrame:
 def _link_texts(min_percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for table, starts in _groups(batches, ["family", "low", "high"]):
+        for table, starts in whole_groups(batches, ["family", "low", "high"]):
             a, b = [], []
             texts = table.column("text").combine_chunks()
             classes = table.column("text_class").to_pylist()
@@ -257,13 +258,15 @@ def near_duplicate_components(documents: DataFrame, min_percent: int = 85) -> Da
 
     A text's set are its distinct runs of five words (with fewer words, the
     whole sequence).  Documents are linked if the intersection of their sets
-    is at least ``min_percent`` percent of the union.  Returns per row
+    is at least ``min_percent`` percent (80 or more) of the union.  Returns per row
     ``doc_id, row_key, n_shingles, component_id, component``: the smallest
     doc_id that can be reached over links, itself included, and 128 bits that
     stand for the group.  Null texts and texts without words are linked with
     nothing: their ``component`` is null and their ``component_id`` their own
     id.  Rows without id belong to groups like others but never name them.
     """
+    if min_percent < LEAST_PERCENT:
+        raise ValueError(f"min_percent must be at least {LEAST_PERCENT}")
     signed = cut_lineage(sign_texts(documents))
     node = F.conv(F.substring(F.hex("text_class"), 1, 15), 16, 10).cast("bigint")
     classes = cut_lineage(
@@ -308,13 +311,14 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
     """One document of each group of near-duplicates, with all columns: the
     one with the smallest id (null last; of repeated rows any one).
 
-    Texts without words are no duplicates of anything and all stay.
+    ``min_percent`` is that of :func:`near_duplicate_components`.  Texts
+    without words are no duplicates of anything and all stay.
     """
-    found = near_duplicate_components(documents).where(F.col("component").isNotNull())
+    found = near_duplicate_components(documents, min_percent).where(F.col("component").isNotNull())
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     chosen = found.groupBy("component").agg(F.min(order).alias("one")).select("one.row_key")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))

@@ -36,7 +36,7 @@ SIGNATURE_DISTANCE = 2 * CHUNKS - 1
 
 # Documents of a family that a task compares at once (with as many others).
 BLOCK_DOCUMENTS = 1000
-# Signatures under one key that a task compares at once.
+# Signatures under one key that a task compares at once (with as many others).
 BLOCK_SIGNATURES = 4000
 
 _draw = np.random.default_rng(20)
@@ -134,11 +134,10 @@ def sign_texts(documents: DataFrame) -> DataFrame:
     ]))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int = 2**62) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups with the offsets where their groups start.
 
-    Batches come sorted by ``keys``.  A group of more than ``most`` rows
-    arrives in several tables.
+    Batches come sorted by ``keys``.
     """
     rest = None
     for batch in batches:
@@ -149,9 +148,6 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int =
         if last:
             yield table.slice(0, last), starts[:-1]
         rest = table.slice(last)
-        if len(rest) > most:
-            yield rest, np.zeros(1, np.int64)
-            rest = rest.slice(0, 1)  # ties the next part to this one
     if rest is not None and len(rest):
         yield rest, np.zeros(1, np.int64)
 
@@ -183,7 +179,7 @@ def _ties(near, n: int) -> list[tuple[int, int]]:
 
 def _tie_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties between near signatures that share a key (batches sorted by key)."""
-    for table, starts in whole_groups(batches, ["key"], BLOCK_SIGNATURES):
+    for table, starts in whole_groups(batches, ["key", "low", "high"]):
         nodes = table.column("node").to_numpy()
         values = _signatures(table.column("signature"))
         ends = np.append(starts[1:], len(table))
@@ -202,6 +198,16 @@ def _tie_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
+def _in_blocks(rows: DataFrame, member: str) -> DataFrame:
+    """``rows`` dealt over their number of ``blocks``: every block meets
+    itself and each other one, named by ``low`` and ``high``."""
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return dealt.select(*[c for c in rows.columns if c != "blocks"], low, high)
+
+
 def families(classes: DataFrame) -> DataFrame:
     """Families of texts with near signatures: ``node, family``.
 
@@ -210,8 +216,10 @@ def families(classes: DataFrame) -> DataFrame:
     """
     keyed = classes.select("node", F.explode(lookup_keys("signature")).alias("key"))
     # Most keys belong to one text; only the others take signatures along.
-    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").drop("n")
-    met = shared.join(classes, "node").repartition("key").sortWithinPartitions("key", "node")
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_SIGNATURES).alias("blocks")
+    met = _in_blocks(shared.join(classes, "node").select("key", "node", "signature", blocks), "node")
+    met = met.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "node")
     return connected_components(met.mapInArrow(_tie_signatures, "a bigint, b bigint")).toDF("node", "family")
 
 
@@ -281,10 +289,7 @@ def near_duplicate_components(documents: DataFrame, min_percent: int = 85) -> Da
     size = grouped.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     members = classes.join(grouped, "node").join(size, "family").select("row_key", "text_class", "family", "blocks")
     texts = documents.select(_row_key().alias("row_key"), "text").join(members, "row_key").dropDuplicates(["row_key"])
-    block = F.pmod(F.xxhash64("text_class"), F.col("blocks"))
-    meeting = texts.withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    ).select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_class", "text")
+    meeting = _in_blocks(texts.select("family", "text_class", "text", "blocks"), "text_class")
     links = (
         meeting.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
         .mapInArrow(_link_texts(min_percent), "a binary, b binary")

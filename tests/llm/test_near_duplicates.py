@@ -82,6 +82,26 @@ def test_lookup_finds_all_signatures_within_the_distance(spark):
     assert first & second and len(first) == CHUNKS * CHUNK_VALUES
 
 
+def test_texts_under_a_frequent_key_all_meet(spark):
+    draw = np.random.default_rng(6)
+    values = draw.integers(0, 4096, (9000, CHUNKS * CHUNK_VALUES)).astype(np.uint16)
+    values[:, 1:CHUNK_VALUES] = 7  # one key for all
+    # The last is near the second, and agrees in no other chunk in all values but one.
+    values[-1] = values[1]
+    values[-1, 0] ^= 1
+    for chunk in range(1, CHUNKS):
+        values[-1, chunk * CHUNK_VALUES:chunk * CHUNK_VALUES + 2] ^= 1
+    rows = [(i, bytearray(own.tobytes())) for i, own in enumerate(values)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "2000")
+    try:
+        found = near_duplicates.families(spark.createDataFrame(rows, "node bigint, signature binary")).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {tuple(r) for r in found} == {(1, 1), (len(rows) - 1, 1)}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = _corpus()
     docs = documents(spark, rows)

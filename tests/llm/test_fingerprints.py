@@ -41,7 +41,18 @@ def test_search_finds_all_within_the_radius(spark):
         base = draw.getrandbits(BITS)
         values += [base] + [base ^ sum(1 << b for b in draw.sample(range(BITS), draw.randrange(1, 12))) for _ in range(5)]
     frame = spark.createDataFrame([(bytearray(v.to_bytes(BITS // 8, "big")),) for v in values], "f binary")
-    for radius in (3, 7):
+    for radius in (3, 7, 34):
         found = {(int.from_bytes(a, "big"), int.from_bytes(b, "big"), d) for a, b, d in
                  near_fingerprints(frame, frame, radius).collect()}
         assert found == {(a, b, (a ^ b).bit_count()) for a in values for b in values if 0 < (a ^ b).bit_count() <= radius}
+
+
+def test_near_and_equal_documents_count(spark):
+    draw = random.Random(10)
+    base = words(draw, 400, 3000).split()
+    rows = [(20 * i, " ".join(base[:200] + [f"x{i}"] + base[201:]), "s") for i in range(5)]
+    rows += [(1000 + i, "the same words in every copy", "s") for i in range(30)]
+    rows += [(2000, words(draw, 300, 3000), "s")]
+    found = {r.doc_id: r.n_near for r in fingerprint_report(documents(spark, rows)).collect()}
+    assert [found[20 * i] for i in range(5)] == [4] * 5
+    assert (found[1000], found[1001], found[1020], found[2000]) == (29, None, 29, 0)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.llm import (
-    decontamination, fingerprints, licenses, mixing, near_duplicates, pages, personal_data, quality, secrets,
-    site_lines,
+    archives, decontamination, fingerprints, licenses, mixing, near_duplicates, pages, personal_data, quality, secrets,
+    site_lines, whitening,
 )
+from shipwise.session import state_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +67,13 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as a record of the WARC archives written for them."""
+    return archives.archive_pages(_table(spark, data_dir, "pages"), state_dir(spark, "archives", uuid.uuid4().hex))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings' leading components, scaled to equal variance."""
+    return whitening.whiten_vectors(_table(spark, data_dir, "embeddings"))

@@ -6,14 +6,14 @@ hashes of its siblings on the way up proves that it belongs to the dataset
 unchanged, without any other document.
 
 The built levels are stored as rows that name the row above them.  A recursive
-query climbs them from every leaf.  A stored row spans eight levels, so even
-billions of documents are climbed in a few steps, and only a short path travels
-with each document.
+query climbs them from the leaves and appends the siblings it meets.  A stored
+row spans eight levels, so even billions of documents are climbed in a few steps.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,61 +64,55 @@ def _path(levels: Column, place: Column) -> Column:
     return F.transform(F.slice(levels, F.lit(1), F.size(levels) - 1), step)
 
 
-def _fold(start: str, path: str) -> str:
-    """SQL that hashes a node up a path."""
-    return f"aggregate({path}, {start}, (below, s) -> sha2(concat(s.before, below, s.after), 256))"
-
-
-def _siblings(path: str) -> str:
-    return f"array_join(transform({path}, s -> concat(s.before, s.after)), '')"
-
-
 def _node(tree: Column, level: int, at: Column) -> Column:
     return F.concat_ws(":", tree, F.lit(level), at)
 
 
-def _build(nodes: DataFrame, folder: str, most: int) -> tuple[DataFrame, DataFrame]:
+def _build(nodes: DataFrame, folder: str, most: int) -> list[DataFrame]:
     """Hash trees upwards and store their rows below ``folder``.
 
     ``nodes``: ``tree, at`` (from 0), ``n`` (nodes of the tree), ``hash`` and
-    ``own`` (whatever goes with the node).  ``most`` is the largest ``n``.
-    Returns the stored rows, ``node, up, path, own, level``, where ``up`` is null at
-    a tree's end, and the trees' roots, ``tree, hash``.
+    ``own`` (whatever goes with the node).  ``most`` is the largest ``n``.  Returns
+    the stored rows from the leaves upwards: ``tree, n, up`` (the place one row
+    higher), the ``nodes`` that meet there, all ``levels`` up to there, their
+    ``hash``, and whether that is the ``last`` one of its tree.
     """
-    spark, level = nodes.sparkSession, 0
-    rows, roots = [], []
+    spark, stored = nodes.sparkSession, []
     while True:
-        blocks = nodes.groupBy("tree", "n", F.floor(F.col("at") / 2**LEVELS).alias("up")).agg(
+        rows = nodes.groupBy("tree", "n", F.floor(F.col("at") / 2**LEVELS).alias("up")).agg(
             F.array_sort(F.collect_list(F.struct("at", "hash", "own"))).alias("nodes")
         )
-        blocks = blocks.withColumn("levels", _levels(F.col("nodes.hash"), F.col("n")))
-        blocks.write.parquet(f"{folder}/{level}")
-        blocks = spark.read.parquet(f"{folder}/{level}")
-
-        last = F.col("n") <= 2**LEVELS
-        rows.append(blocks.select("tree", "up", last.alias("last"), "levels", F.explode("nodes").alias("child")).select(
-            _node(F.col("tree"), level, F.col("child.at")).alias("node"),
-            F.when(~F.col("last"), _node(F.col("tree"), level + 1, F.col("up"))).alias("up"),
-            _path(F.col("levels"), F.col("child.at") % 2**LEVELS).alias("path"),
-            "child.own", "tree", F.lit(level).alias("level"),
-        ))
-        tops = blocks.withColumn("hash", F.element_at("levels", -1)[0])
-        roots.append(tops.where(last).select("tree", "hash"))
+        rows = rows.withColumn("levels", _levels(F.col("nodes.hash"), F.col("n")))
+        rows.write.parquet(f"{folder}/{len(stored)}")
+        stored.append(spark.read.parquet(f"{folder}/{len(stored)}").select(
+            "*", F.element_at("levels", -1)[0].alias("hash"), (F.col("n") <= 2**LEVELS).alias("last")))
         if most <= 2**LEVELS:
-            break
-        nodes = tops.where(~last).select(
+            return stored
+        nodes = stored[-1].where(~F.col("last")).select(
             "tree", F.col("up").alias("at"), F.ceil(F.col("n") / 2**LEVELS).alias("n"), "hash",
-            F.lit(None).cast(rows[0].schema["own"].dataType).alias("own"),
+            F.lit(None).cast("string").alias("own"),
         )
-        most, level = -(-most // 2**LEVELS), level + 1
+        most = -(-most // 2**LEVELS)
+
+
+def _parents(stored: list[DataFrame], levels: range) -> DataFrame:
+    """The stored nodes of some levels: ``node``, the node ``up`` from it, the
+    ``path`` there, and its ``own`` text.  A run's root leads on to its place in
+    the tree above."""
+    parts = []
+    for level in levels:
+        nodes = stored[level].select("*", F.explode("nodes").alias("child"))
+        parts.append(nodes.select(
+            _node(F.col("tree"), level, F.col("child.at")).alias("node"), _up(level).alias("up"),
+            _path(F.col("levels"), F.col("child.at") % 2**LEVELS).alias("path"), F.col("child.own").alias("own"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
-    def union(parts: list[DataFrame]) -> DataFrame:
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.unionByName(part)
-        return whole
 
-    return union(rows), union(roots)
+def _up(level: int) -> Column:
+    tree = F.col("tree")
+    above = F.when(tree != TOP, _node(F.lit(TOP), 0, tree - 1))
+    return F.when(F.col("last"), above).otherwise(_node(tree, level + 1, F.col("up")))
 
 
 def verify_documents(documents: DataFrame, received: Column | None = None) -> DataFrame:
@@ -154,34 +148,40 @@ def verify_documents(documents: DataFrame, received: Column | None = None) -> Da
         "tree", (F.col("place") - F.col("first")).alias("at"), "n", F.col("leaf").alias("hash"),
         F.struct("doc_id", "leaf", "received").alias("own"),
     )
-    rows, subroots = _build(nodes, f"{folder}/runs", most or 0)
-    above, roots = _build(
+    by_run = _build(nodes, f"{folder}/runs", most or 0)
+    subroots = reduce(DataFrame.unionByName, [rows.where("last").select("tree", "hash") for rows in by_run])
+    by_top = _build(
         subroots.select(F.lit(TOP).cast("bigint").alias("tree"), (F.col("tree") - 1).alias("at"),
                         F.lit(n_runs).cast("bigint").alias("n"), "hash", F.col("hash").alias("own")),
         f"{folder}/top", n_runs,
     )
-    root = roots.first()
+    root = by_top[-1].first()
 
-    # A run's last row leads on to its subroot's place above.
-    rows = rows.withColumn("up", F.coalesce("up", _node(F.lit(TOP), 0, F.col("tree") - 1)))
-    parents = rows.where("level > 0").select("node", "up", "path", F.lit(None).cast("string").alias("subroot"))
-    parents = parents.unionByName(above.select("node", "up", "path", F.col("own").alias("subroot")))
+    # Neighbouring leaves share all siblings above their stored row, so the
+    # query climbs once for each such row, and hashes are folded leaf by leaf.
+    parents = _parents(by_top, range(len(by_top)))
+    if len(by_run) > 1:
+        parents = parents.unionByName(_parents(by_run, range(1, len(by_run))))
     climbed = spark.sql(
-        f"""
-        WITH RECURSIVE climb (doc_id, leaf, subroot, up, folded, proof) AS (
-            SELECT own.doc_id, own.leaf, CAST(NULL AS STRING), up, {_fold('own.received', 'path')}, {_siblings('path')}
-            FROM {{leaves}}
+        """
+        WITH RECURSIVE climb (tree, place, up, path, subroot) AS (
+            SELECT tree, up, next, CAST(array() AS ARRAY<STRUCT<before: STRING, after: STRING>>), CAST(NULL AS STRING)
+            FROM {leaves}
             UNION ALL
-            SELECT doc_id, leaf, coalesce(c.subroot, p.subroot), p.up, {_fold('folded', 'p.path')},
-                   concat(proof, {_siblings('p.path')})
-            FROM climb c JOIN {{parents}} p ON c.up = p.node
+            SELECT tree, place, p.up, concat(c.path, p.path), coalesce(subroot, own)
+            FROM climb c JOIN {parents} p ON c.up = p.node
         )
-        SELECT * FROM climb LIMIT ALL
+        SELECT tree, place AS up, path AS above, subroot FROM climb WHERE up IS NULL LIMIT ALL
         """,
-        leaves=rows.where("level = 0"), parents=parents,
+        leaves=by_run[0].select("tree", "up", _up(0).alias("next")), parents=parents,
     )
-    root_hash = F.lit(root["hash"] if root else None).cast("string")
-    return climbed.where("up IS NULL").select(
-        "doc_id", "leaf", "subroot", root_hash.alias("root"), "proof", F.col("folded").alias("folded_root"),
-        (F.col("folded") == root_hash).alias("verified"),
+    found = by_run[0].join(climbed, ["tree", "up"]).select("*", F.explode("nodes").alias("child")).select(
+        "child.own.*", "subroot",
+        F.concat(_path(F.col("levels"), F.col("child.at") % 2**LEVELS), F.col("above")).alias("path"),
     )
+    root_hash = F.lit(root["hash"] if root else None).cast("string")
+    folded = F.aggregate("path", F.col("received"), lambda below, s: F.sha2(F.concat(s["before"], below, s["after"]), 256))
+    proof = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", root_hash.alias("root"), proof.alias("proof"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

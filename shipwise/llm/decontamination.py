@@ -216,14 +216,15 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int
 
 
 def remove_benchmark_text(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, longest_span: int = 50
+    documents: DataFrame, benchmark: DataFrame, window: int = 13
 ) -> DataFrame:
     """Documents without benchmark text.
 
-    Contaminated documents go.  From the others, covered spans of more than
-    ``longest_span`` words are cut out of the text; shorter ones stay, as
-    they are too small a part of the document to matter.  All columns stay;
-    documents without such spans are returned as they were.
+    Contaminated documents go.  From the others, every covered span of at least
+    ``window`` words is cut out of the text.  Shorter spans come from items of a
+    few words, which also occur by chance, and stay.  All columns and repeated
+    rows stay; null and empty texts, and documents without such spans, are
+    returned as they were.
     """
     marked = mark_benchmark_text(documents, benchmark, window).where(~contaminated(_words_hit(), F.col("n_words")))
     names = documents.columns
@@ -234,9 +235,9 @@ def remove_benchmark_text(
             columns = rows.flatten()
             texts = columns[names.index("text")].to_pylist()
             for i, found in enumerate(spans.to_pylist()):
-                long = [s for s in found if s[1] - s[0] > longest_span]
-                if long:
-                    texts[i] = _without(texts[i].encode(), long).decode()
+                cuts = [s for s in found if s[1] - s[0] >= window]
+                if cuts:
+                    texts[i] = _without(texts[i].encode(), cuts).decode()
             columns[names.index("text")] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -9,8 +9,10 @@ numbers, which only the words around them tell from other numbers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ Span = tuple[str, int, int]
 
 
 def _is_ip(match: bytes) -> bool:
-    return all(int(part) <= 255 for part in match.split(b"."))
+    parts = [part.lstrip(b"0") for part in match.split(b".")]
+    return all(len(part) <= 3 and int(part or b"0") <= 255 for part in parts)
 
 
 def _is_card(match: bytes) -> bool:
@@ -37,34 +40,37 @@ def _is_phone(match: bytes) -> bool:
     return 8 <= sum(48 <= b <= 57 for b in match) <= 15
 
 
+_LOCAL = bytes(b for b in range(128) if chr(b).isalnum() or chr(b) in "._%+-")
+_DOMAIN = re.compile(rb"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+
 # Matches that fail their test are dropped, and the search goes on behind them.
+# A match can only begin where a run of digits does, so long runs are read once.
 PATTERNS: dict[str, tuple[re.Pattern[bytes], Callable[[bytes], bool]]] = {
-    "email": (re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda match: True),
-    "ip": (re.compile(rb"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"), _is_ip),
+    "ip": (re.compile(rb"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"), _is_ip),
     "card": (re.compile(rb"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": (re.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
+FOUND_KINDS = ["email", *PATTERNS]
 
 
-def pattern_spans(text: bytes) -> list[Span]:
-    """Matches of the patterns in byte offsets, kind by kind."""
-    found = []
-    for kind, (pattern, holds) in PATTERNS.items():
-        # An address has no spaces, so only the words with an @ are searched.
-        parts = _words_around(text, b"@") if kind == "email" else [(0, len(text))]
-        for start, end in parts:
-            found += [(kind, *m.span()) for m in pattern.finditer(text, start, end) if holds(m[0])]
-    return found
+def _emails(text: bytes) -> Iterator[Span]:
+    """``name@host.tld``, read backwards and forwards from each ``@``."""
+    end, at = 0, text.find(b"@")
+    while at >= 0:
+        before = text[end:at]
+        start = end + len(before.rstrip(_LOCAL))
+        host = _DOMAIN.match(text, at + 1) if start < at else None
+        end = host.end() if host else at + 1
+        if host:
+            yield "email", start, end
+        at = text.find(b"@", end)
 
 
-def _words_around(text: bytes, sign: bytes) -> Iterator[tuple[int, int]]:
-    at = text.find(sign)
-    while at >= 0:
-        start = max(text.rfind(b" ", 0, at), text.rfind(b"\n", 0, at)) + 1
-        ends = [end for end in (text.find(b" ", at), text.find(b"\n", at)) if end >= 0]
-        end = min(ends, default=len(text))
-        yield start, end
-        at = text.find(sign, end)
+def pattern_spans(text: bytes) -> list[Span]:
+    """Matches of the patterns in byte offsets, kind by kind."""
+    return [*_emails(text), *[
+        (kind, *m.span()) for kind, (pattern, holds) in PATTERNS.items() for m in pattern.finditer(text) if holds(m[0])
+    ]]
 
 
 # Sentences made up to train the model, with the personal data in braces.
@@ -122,7 +128,7 @@ _RUNS = re.compile(r"9+|[aA]+")
 def _signs(token: bytes) -> tuple[str, str, str]:
     """A token's word, exact shape and short shape."""
     word = token.decode("utf-8", "replace").lower()
-    shape = "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in word[:40])
+    shape = "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in word)
     return ("0" if any(c.isdigit() for c in word) else word), shape, _RUNS.sub(lambda m: m[0][0], shape)
 
 
@@ -178,9 +184,7 @@ class Tagger:
         """
         found: list[list[Span]] = [[] for _ in texts]
         stretches = [(i, part) for i, text in enumerate(texts) for part in _stretches(text)]
-        stretches.sort(key=lambda s: len(s[1]))
-        for at in range(0, len(stretches), 256):
-            part = stretches[at:at + 256]
+        for part in _batches(sorted(stretches, key=lambda s: len(s[1]))):
             rows = [[[self.numbers.get(f, 0) for f in t] for t in self._features([m[0] for m in s])] for _, s in part]
             mask = self._padded([[1] * len(row) for row in rows], ()) > 0
             for (i, tokens), labels in zip(part, self.field.decode(self._padded(rows, (7,)), mask)):
@@ -194,12 +198,25 @@ class Tagger:
         return [[s for s in spans if re.search(rb"[0-9]", text[s[1]:s[2]])] for text, spans in zip(texts, found)]
 
 
-def _stretches(text: bytes, around: int = 40, longest: int = 2000) -> Iterator[list[re.Match[bytes]]]:
+def _batches(stretches: list[tuple], most: int = 20_000) -> Iterator[list[tuple]]:
+    """Stretches by rising length, together while they have up to ``most``
+    tokens once padded to the longest; a longer one comes alone."""
+    batch: list[tuple] = []
+    for stretch in stretches:
+        if batch and (len(batch) + 1) * len(stretch[1]) > most:
+            yield batch
+            batch = []
+        batch.append(stretch)
+    if batch:
+        yield batch
+
+
+def _stretches(text: bytes, around: int = 40) -> Iterator[list[re.Match[bytes]]]:
     """Tokens of the stretches with digits: numbers at most ``around`` bytes
-    apart share one, up to ``longest`` bytes."""
+    apart share one, however long it gets."""
     start = end = None
     for m in re.finditer(rb"[0-9][^\s]*", text):
-        if start is not None and (m.start() - end > around or m.end() - start > longest):
+        if start is not None and m.start() - end > around:
             yield _tokens(text, start, end, around)
             start = None
         start, end = m.start() if start is None else start, m.end()
@@ -209,12 +226,21 @@ def _stretches(text: bytes, around: int = 40, longest: int = 2000) -> Iterator[l
 
 def _tokens(text: bytes, start: int, end: int, around: int) -> list[re.Match[bytes]]:
     """Whole tokens from ``around`` bytes before to as many after, on one line."""
-    low = max(text.rfind(b"\n", 0, start) + 1, start - around)
-    while low and not text[low - 1:low].isspace() and start - low < 2 * around:
+    farthest = max(0, start - 3 * around)
+    low = max(text.rfind(b"\n", farthest, start) + 1, start - around, 0)
+    while low > farthest and not text[low - 1:low].isspace():
         low -= 1
-    high = text.find(b" ", min(end + around, len(text)))
-    line = text.find(b"\n", end)
-    return list(_TOKEN.finditer(text, low, min(x for x in (high, line, len(text)) if x >= 0)))
+    stops = [text.find(b" ", end + around, end + 3 * around), text.find(b"\n", end, end + 3 * around), end + 3 * around]
+    return list(_TOKEN.finditer(text, low, min(x for x in stops if x >= 0)))
+
+
+def _apart(spans: list[Span], others: list[Span]) -> Iterator[Span]:
+    """The spans that share no character with any of the others."""
+    others = sorted((start, end) for _, start, end in others)
+    reach = list(accumulate((end for _, end in others), max, initial=0))
+    for kind, start, end in spans:
+        if reach[bisect_left(others, (end,))] <= start:
+            yield kind, start, end
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -222,7 +248,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
 
     Returns ``doc_id``, ``found`` (pattern matches) and ``added`` (what the
     model finds elsewhere), arrays of ``kind, start, end`` in code points,
-    end exclusive, by kind and start.  Null and empty texts have none; rows
+    end exclusive, by kind and start; the model's own kinds come last.  Null and empty texts have none; rows
     are kept as they are, repeated ones too.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger or Tagger.train())
@@ -233,7 +259,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
             all_found, all_added = [], []
             for text, tagged in zip(texts, shared.value.spans(texts)):
                 found = pattern_spans(text)
-                added = sorted(t for t in tagged if not any(t[1] < f[2] and f[1] < t[2] for f in found))
+                added = sorted(_apart(tagged, found))
                 place = code_points(text, [x for span in found + added for x in span[1:]])
                 for spans, out in ((found, all_found), (added, all_added)):
                     out.append([{"kind": k, "start": place[a], "end": place[b]} for k, a, b in spans])
@@ -257,7 +283,12 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    # the patterns' kinds in their order, then the model's own
+    place = lambda kind: F.coalesce(F.nullif(F.array_position(F.lit(FOUND_KINDS), kind), F.lit(0)), F.lit(len(FOUND_KINDS) + 1))
+    ordered = F.array_sort(F.transform(F.concat("found", "added"), lambda s: F.struct(
+        place(s["kind"]).alias("place"), F.when(place(s["kind"]) > len(FOUND_KINDS), s["kind"]).alias("own"),
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return find_personal_data(documents).select(
-        "doc_id", *map(count, PATTERNS), F.sha2(text("found"), 256).alias("base_sha256"),
-        text(F.concat("found", "added")).alias("spans"),
+        "doc_id", *map(count, FOUND_KINDS), F.sha2(text("found"), 256).alias("base_sha256"),
+        text(ordered).alias("spans"),
     )

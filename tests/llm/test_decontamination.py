@@ -50,6 +50,15 @@ def test_report_and_removal(spark):
     assert left[2] == rows[1][1].replace(long_item, "")
 
 
+def test_short_items_are_cut_from_long_documents(spark):
+    draw = random.Random(5)
+    items = [(n, words(draw, n)) for n in (12, 13, 30, 50)]
+    text = lambda parts: " ; ".join([parts[0], *[f"{words(random.Random(6), 900, 9)} {p}" for p in parts[1:]]])
+    rows = [(1, text(["begin", *[t for _, t in items], "end"]), "s")]
+    left = remove_benchmark_text(documents(spark, rows), _benchmark(spark, items)).first().text
+    assert left == text(["begin", items[0][1], "", "", "", "end"])
+
+
 def test_items_in_several_blocks(spark, monkeypatch):
     draw = random.Random(2)
     items = [(k, words(draw, 20)) for k in range(6)]

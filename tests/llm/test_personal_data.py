@@ -1,6 +1,9 @@
 import itertools
+import json
 import random
 import re
+import time
+from hashlib import sha256
 
 import numpy as np
 
@@ -69,5 +72,24 @@ def test_report(spark):
     rows = [(50, "é a.b@mail.example.com wrote\nher phone is (030) 555-0188 now\n+49 30 1234-567", "s"), *odd_rows()]
     found = {r.doc_id: r for r in personal_data_report(documents(spark, rows)).collect()}
     assert (found[50].n_email, found[50].n_ip, found[50].n_card, found[50].n_phone) == (1, 0, 0, 1)
-    assert found[50].spans == "email:2:22,phone:61:76,phone:42:56" and found[1].spans == ""
+    assert found[50].spans == "email:2:22,phone:42:56,phone:61:76" and found[1].spans == ""
+    assert found[50].base_sha256 == sha256(b"email:2:22,phone:61:76").hexdigest()
     assert personal_data_report(documents(spark, [])).collect() == []
+
+
+def test_very_long_texts():
+    # made up: endless numbers and names, and JSON without white space
+    digits, letters = "7" * 1_000_000, "a" * 1_000_000
+    data = json.dumps([{"id": i, "tel": f"555{i:04}"} for i in range(20_000)], separators=(",", ":"))
+    texts = [f"1.2.3.{digits}", digits, f"{letters}(x@", f"{letters}@{letters}", "1.2.3." * 100_000, data, *["a 1"] * 255]
+    start = time.monotonic()
+    assert pattern_spans(b"x 0001.2.3.000255") == [("ip", 2, 17)]
+    found = Tagger.train().spans([t.encode() for t in texts])
+    assert len(found) == len(texts) and not any(pattern_spans(t.encode()) for t in texts[1:4])
+    assert time.monotonic() - start < 60
+
+
+def test_labels_do_not_depend_on_distance():
+    phrase = "her phone is (030) 555-0188 now "
+    text = (phrase * 300).encode()  # one stretch of 9,600 bytes
+    assert len(Tagger.train().spans([text])[0]) == 300

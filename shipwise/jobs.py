@@ -527,6 +527,13 @@ def upsert_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
                                  spark.read.parquet(_delta(data_dir)), root)
 
 
+def warehouse_changes(spark: SparkSession, data_dir: str, since: int = 0) -> DataFrame:
+    """What the re-exports after batch ``since`` add, change and remove in the seven tables."""
+    root = source_state(spark, f"changes_since_{since}", _export(data_dir), _delta(data_dir))
+    return U.warehouse_changes(spark, S.read_order_export(spark, _export(data_dir)),
+                               spark.read.parquet(_delta(data_dir)), root, since).drop("new_row")
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's status over the weekly re-exports, one row per version."""
     root = state_dir(spark, "status_history", path_key(_export(data_dir), _delta(data_dir)))

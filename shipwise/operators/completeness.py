@@ -87,15 +87,13 @@ def cascade_delete_orders(tables: dict[str, DataFrame], months: DataFrame) -> di
     """Remove the orders of flagged months from orders, order_items and
     shipping; the four dimension tables are untouched.
 
-    Orders are filtered by their own month; lines and shipments keep
-    exactly the surviving orders (a semi-join on the order id), so no line
-    or shipment is left pointing at a removed order.
+    Lines and shipments are removed by the short list of removed orders, so
+    those of all other orders stay where they are.  A line or shipment without
+    an order row belongs to no flagged month and stays.
     """
-    flagged = F.broadcast(months.select("ym").distinct())
-    orders = add_order_month(tables["orders"]).join(flagged, "ym", "left_anti").drop("order_ts", "ym")
-    kept_ids = orders.select(F.col("id").alias("order_id"))
+    removed = incomplete_month_orders(tables["orders"], months).select("order_id")
     out = dict(tables)
-    out["orders"] = orders.select(*tables["orders"].columns)
-    out["order_items"] = tables["order_items"].join(kept_ids, "order_id", "left_semi").select(*tables["order_items"].columns)
-    out["shipping"] = tables["shipping"].join(kept_ids, "order_id", "left_semi").select(*tables["shipping"].columns)
+    for name, key in [("orders", "id"), ("order_items", "order_id"), ("shipping", "order_id")]:
+        out[name] = tables[name].join(removed.withColumnRenamed("order_id", key), key, "left_anti").select(
+            *tables[name].columns)
     return out

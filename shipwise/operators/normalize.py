@@ -143,7 +143,21 @@ def build_order_items(staged: DataFrame, orders: DataFrame) -> DataFrame:
 
 def build_shipping(staged: DataFrame, orders: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """One row per order with its mode, day counts, status and late flag,
-    numbered 1..n by ascending order id.
+    numbered 1..n by ascending order id."""
+    return number_shipments(shipments(staged, orders), n_buckets)
+
+
+def number_shipments(rows: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Shipments with their ``id``, counted by ascending order id."""
+    return assign_dense_ids(rows, "order_id", "id", n_buckets).select("id", *SHIPMENT_COLUMNS)
+
+
+SHIPMENT_COLUMNS = ["order_id", "shipping_mode", "ship_date", "days_scheduled", "days_actual", "delivery_status",
+                    "late_delivery_risk"]
+
+
+def shipments(staged: DataFrame, orders: DataFrame) -> DataFrame:
+    """The shipment of every order that has one, not yet numbered.
 
     The lines are aggregated per order first and only then semi-joined to
     ``orders``: the filter is on the grouping key, so the order does not
@@ -160,10 +174,7 @@ def build_shipping(staged: DataFrame, orders: DataFrame, n_buckets: int | None =
         F.min("delivery_status").alias("delivery_status"),
         F.min(lenient_int("late_delivery_risk")).alias("late_delivery_risk"),
     )
-    known = per_order.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    numbered = assign_dense_ids(known, "order_id", "id", n_buckets)
-    return numbered.select("id", "order_id", "shipping_mode", "ship_date", "days_scheduled", "days_actual",
-                           "delivery_status", "late_delivery_risk")
+    return per_order.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").select(*SHIPMENT_COLUMNS)
 
 
 def resolve_categories(categories: DataFrame) -> DataFrame:

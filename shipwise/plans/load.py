@@ -60,14 +60,21 @@ def build_warehouse(staged: DataFrame, threshold: float = 0.6) -> dict[str, Data
 def load_order_export(spark: SparkSession, raw: DataFrame, root: str, fingerprint: str = "",
                       threshold: float = 0.6) -> DataFrame:
     """Load the raw export into a new run under ``root`` and commit it.
-
-    Returns one row per written table with its row count.  The run also
-    keeps, under ``_stage``, the order tables before month removal and,
-    under ``_reports``, the flagged months and the conflicting item ids.
-    """
+    Returns one row per written table with its row count."""
     run_id = WH.new_run_id()
     out = WH.run_dir(root, run_id)
-    staged = drop_header_rows(raw)
+    write_warehouse(spark, drop_header_rows(raw), out, threshold)
+    WH.commit_run(spark, root, run_id, fingerprint)
+    return written_counts(spark, out)
+
+
+def write_warehouse(spark: SparkSession, staged: DataFrame, out: str, threshold: float = 0.6) -> None:
+    """Write the tables of the staged rows to ``out``.
+
+    Beside the seven tables it keeps, under ``_stage``, the order tables before
+    month removal and, under ``_reports``, the monthly figures, the flagged
+    months and the conflicting item ids.
+    """
 
     WH.write_tables({
         "categories": N.resolve_categories(N.build_categories(staged)),
@@ -99,9 +106,6 @@ def load_order_export(spark: SparkSession, raw: DataFrame, root: str, fingerprin
     final = D.cascade_delete_orders(stage, flagged)
     WH.write_tables({k: final[k] for k in ("orders", "order_items", "shipping")}, out)
 
-    WH.commit_run(spark, root, run_id, fingerprint)
-    return written_counts(spark, out)
-
 
 def written_counts(spark: SparkSession, folder: str) -> DataFrame:
     tables = WH.read_tables(spark, folder)

@@ -3,24 +3,28 @@
 Every application writes the rows of its own new batches and commits them
 with the batch numbers, so it writes in proportion to what is new.  The
 merged rows are the export and all committed batches, of which the latest
-batch of each line wins on reading.  A stopped run leaves nothing behind that
+batch of each line wins on reading.  The tables follow by the keys that the new
+batches affect (see ``current``).  A stopped run leaves nothing behind that
 counts: no batch is lost or applied twice, and applying batches one at a time
 or all at once gives the same rows.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.operators import normalize as N
 from shipwise.operators.merge import BATCH, as_batch, latest_lines
-from shipwise.plans import load as L
+from shipwise.plans.current import changes_since, current_tables, load_changes, load_fully, union
 from shipwise.schemas import EXPORT_COLUMNS
 from shipwise.sources import warehouse as WH
 from shipwise.sources.export import drop_header_rows
 
-KEPT = "kept"
+# Kinds of committed runs: stored batches, and full or partial versions of the tables.
+KEPT, FULL, CHANGES = "kept", "tables", "table_changes"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
@@ -53,28 +57,67 @@ def apply_export_delta(spark: SparkSession, delta_raw: DataFrame, root: str) ->
     return pending
 
 
-def merged_rows(spark: SparkSession, export_raw: DataFrame, root: str) -> DataFrame:
-    """The export with all applied batches merged in."""
-    rows = as_batch(drop_header_rows(export_raw), 0)
-    versions = committed_versions(spark, root)
-    if versions:
-        rows = rows.unionByName(spark.read.parquet(*[f"{WH.run_dir(root, v)}/rows" for v in versions]))
-    return latest_lines(rows)
+def stored_rows(spark: SparkSession, root: str, versions: list[str]) -> list[DataFrame]:
+    """The rows of some applications, in the export's columns and with their batch."""
+    return [spark.read.parquet(*[f"{WH.run_dir(root, v)}/rows" for v in versions])] if versions else []
+
+
+def update_tables(spark: SparkSession, export_raw: DataFrame, root: str, full_after: int = 20) -> list[str]:
+    """Bring the seven tables up to the batches applied; returns the folders of
+    their versions, of which the first is a full load.
+
+    The first version builds everything.  Each later one stores only what its
+    new batches change; after ``full_after`` of them everything is built again,
+    so that reading stays cheap.
+    """
+    applied = committed_versions(spark, root)
+    log = WH.read_if_exists(spark, f"{root}/{WH.COMMIT_LOG}")
+    built = [] if log is None else sorted(
+        tuple(r) for r in log.where(F.col("kind").isin(FULL, CHANGES)).select("run_id", "fingerprint", "kind").collect())
+    start = max((i for i, (_, _, kind) in enumerate(built) if kind == FULL), default=0)
+    built = built[start:]
+    pending = [v for v in applied if not built or v > built[-1][1]]
+    folders = [f"{WH.run_dir(root, run_id)}/tables" for run_id, _, _ in built]
+    if built and not pending:
+        return folders
+    kind = CHANGES if 0 < len(built) <= full_after else FULL
+    version = WH.new_run_id()
+    out = f"{WH.run_dir(root, version)}/tables"
+    export = as_batch(drop_header_rows(export_raw), 0)
+    if kind == FULL:
+        load_fully(spark, union([export, *stored_rows(spark, root, applied)]), out)
+        folders = []
+    else:
+        rows = union([export, *stored_rows(spark, root, [v for v in applied if v not in pending])])
+        load_changes(spark, rows, union(stored_rows(spark, root, pending)), folders, out)
+    WH.commit_run(spark, root, version, max(applied, default=""), kind=kind)
+    return [*folders, out]
 
 
 def upsert_export_delta(spark: SparkSession, export_raw: DataFrame, delta_raw: DataFrame, root: str) -> DataFrame:
-    """Apply the re-exports, rebuild the seven tables from the merged rows
-    exactly as the load does (month removal included) and return one row
-    per order with its status and shipping figures."""
+    """Apply the re-exports, bring the seven tables up to date (month removal
+    included) and return one row per order with its status and shipping figures."""
     apply_export_delta(spark, delta_raw, root)
-    state = ",".join(committed_versions(spark, root)[-1:])
-    wh_root = f"{root}/warehouse"
-    if WH.latest_run(spark, wh_root, state) is None:
-        L.load_order_export(spark, merged_rows(spark, export_raw, root).select(*EXPORT_COLUMNS), wh_root, state)
-    t = WH.read_warehouse(spark, wh_root, state)
+    t = current_tables(spark, update_tables(spark, export_raw, root))
     return orders_with_shipping(t["orders"], t["shipping"])
 
 
+def warehouse_changes(spark: SparkSession, export_raw: DataFrame, delta_raw: DataFrame, root: str,
+                      since: int = 0) -> DataFrame:
+    """What the batches after ``since`` change in the seven tables, so that a copy
+    can be updated without a full reload.  The changes are written with the new
+    rows' values to a new committed run under ``root`` and returned."""
+    apply_export_delta(spark, delta_raw.where(F.col(BATCH) <= since), root)
+    update_tables(spark, export_raw, root, full_after=sys.maxsize)
+    apply_export_delta(spark, delta_raw, root)
+    versions = update_tables(spark, export_raw, root, full_after=sys.maxsize)
+    run_id = WH.new_run_id()
+    path = f"{WH.run_dir(root, run_id)}/changes"
+    changes_since(spark, versions).write.parquet(path)
+    WH.commit_run(spark, root, run_id, "", kind="warehouse_changes")
+    return spark.read.parquet(path)
+
+
 def orders_with_shipping(orders: DataFrame, shipping: DataFrame) -> DataFrame:
     return orders.select(F.col("id").alias("order_id"), "order_status").join(
         shipping.select("order_id", "shipping_mode", "delivery_status", "days_actual", "late_delivery_risk"),

@@ -81,8 +81,7 @@ def _all_months(spark: SparkSession, versions: list[str]) -> Tables:
     tables = WH.read_tables(spark, first) | WH.read_tables(spark, f"{first}/{L.STAGE}", FACTS)
     tables["shipping"] = tables["shipping"].drop("id")
     for name, key in KEYS.items() if later else ():
-        changes = union([spark.read.parquet(f"{v}/changed/{name}").withColumn("_version", F.lit(i))
-                         for i, v in enumerate(later)])
+        changes = spark.read.parquet(*[f"{v}/changed/{name}" for v in later])
         latest = changes.groupBy(key).agg(F.max_by(F.struct(*changes.columns), "_version").alias("row"))
         tables[name] = _replaced(tables[name], latest.select("row.*"), key)
     return tables
@@ -122,7 +121,7 @@ def load_changes(spark: SparkSession, rows: DataFrame, fresh: DataFrame, version
     items = _stored(spark, _ids(fresh, "order_item_id").distinct(), f"{out}/affected/items")
     touched = _stored(spark, _with_ids(rows, "order_item_id", items).unionByName(fresh), f"{out}/touched")
     resent_items(touched).write.parquet(f"{out}/resent")
-    resent = union([spark.read.parquet(f"{v}/resent") for v in [*versions, out]])
+    resent = spark.read.parquet(*[f"{v}/resent" for v in [*versions, out]])
     now = drop_superseded(rows.unionByName(fresh), resent.groupBy("item").agg(F.max("latest").alias("latest")))
     before = _all_months(spark, versions)
 
@@ -134,7 +133,8 @@ def load_changes(spark: SparkSession, rows: DataFrame, fresh: DataFrame, version
         """Store the rows built for the affected ids, and mark those that are gone."""
         key = KEYS[name]
         rows = ids.withColumnRenamed("id", key).join(built.withColumn("_removed", F.lit(False)), key, "left")
-        return _stored(spark, rows.fillna(True, "_removed"), f"{out}/changed/{name}")
+        rows = rows.fillna(True, "_removed").withColumn("_version", F.lit(len(versions)))
+        return _stored(spark, rows, f"{out}/changed/{name}")
 
     def flipped(name: str, ids: DataFrame, changed: DataFrame) -> DataFrame:
         """Affected ids that exist now but didn't before, or the reverse."""
@@ -187,14 +187,15 @@ def changes_since(spark: SparkSession, versions: list[str]) -> DataFrame:
     """
     first, later = versions[:1], versions[1:]
     old, new = current_tables(spark, first), current_tables(spark, versions)
-    months = [_incomplete_months(spark, v).select("ym") for v in (first, versions)]
-    turned = months[0].exceptAll(months[1]).union(months[1].exceptAll(months[0]))
-    orders = union([D.incomplete_month_orders(_all_months(spark, v)["orders"], turned).select("order_id")
-                    for v in (first, versions)])
+    # one row per month at most, so the lists are compared here
+    was, now = [{r.ym for r in _incomplete_months(spark, v).select("ym").collect()} for v in (first, versions)]
+    turned = spark.createDataFrame([(ym,) for ym in was ^ now], "ym string")
     parts = []
     for name, key in KEYS.items():
-        keys = [spark.read.parquet(f"{v}/changed/{name}").select(key) for v in later]
-        if name in FACTS:
+        keys = [spark.read.parquet(*[f"{v}/changed/{name}" for v in later]).select(key)] if later else []
+        if name in FACTS and was != now:
+            orders = union([D.incomplete_month_orders(_all_months(spark, v)["orders"], turned).select("order_id")
+                            for v in (first, versions)])
             by_order = orders.withColumnRenamed("order_id", "id" if name == "orders" else "order_id")
             keys += [t[name].join(by_order, by_order.columns, "left_semi").select(key) for t in (old, new)]
         keys = union(keys).distinct() if keys else old[name].select(key).limit(0)

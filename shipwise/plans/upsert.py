@@ -62,6 +62,12 @@ def stored_rows(spark: SparkSession, root: str, versions: list[str]) -> list[Dat
     return [spark.read.parquet(*[f"{WH.run_dir(root, v)}/rows" for v in versions])] if versions else []
 
 
+def merged_rows(spark: SparkSession, export_raw: DataFrame, root: str) -> DataFrame:
+    """The export with all applied batches merged in."""
+    rows = stored_rows(spark, root, committed_versions(spark, root))
+    return latest_lines(union([as_batch(drop_header_rows(export_raw), 0), *rows]))
+
+
 def update_tables(spark: SparkSession, export_raw: DataFrame, root: str, full_after: int = 20) -> list[str]:
     """Bring the seven tables up to the batches applied; returns the folders of
     their versions, of which the first is a full load.

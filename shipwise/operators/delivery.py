@@ -93,9 +93,13 @@ def monthly_late_risk(t: Tables) -> DataFrame:
         F.sum("late_delivery_risk").cast("bigint").alias("late_orders"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    return per_month.withColumn(
-        "late_risk", round_half_away(F.col("late_orders").cast("double") / F.col("total_orders"), 2),
-    ).orderBy(F.col("year_month").asc_nulls_first())
+    return late_share(per_month).orderBy(F.col("year_month").asc_nulls_first())
+
+
+def late_share(counts: DataFrame) -> DataFrame:
+    """Add ``late_risk``, the share of ``late_orders`` in ``total_orders``."""
+    return counts.withColumn(
+        "late_risk", round_half_away(F.col("late_orders").cast("double") / F.col("total_orders"), 2))
 
 
 def product_categories(t: Tables) -> DataFrame:

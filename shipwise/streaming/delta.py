@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipwise.functions import is_blank, lenient_int, parse_order_ts
-from shipwise.operators import normalize as N
-from shipwise.operators.delivery import monthly_late_risk
-from shipwise.operators.merge import BATCH, latest_lines
+from shipwise.operators.delivery import late_share
+from shipwise.operators.merge import BATCH
 from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 from shipwise.sources import warehouse as WH
 from shipwise.sources.export import drop_header_rows, is_header_row
+from shipwise.streaming.risk import STATE_STORE, add_up, order_figures
 
 DELTA_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [
     T.StructField(BATCH, T.LongType(), True),
@@ -35,13 +35,13 @@ def _version(batch_id: int) -> str:
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, process, max_files: int | None,
-         base_path: str | None) -> None:
+         base_path: str | None, steps=lambda rows: rows) -> None:
     reader = spark.readStream.schema(DELTA_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if base_path:
         reader = reader.option("basePath", base_path)
-    query = (reader.parquet(source).writeStream.foreachBatch(process)
+    query = (steps(reader.parquet(source)).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -93,25 +93,29 @@ def stream_monthly_late_risk(spark: SparkSession, source: str, root: str, max_fi
                              base_path: str | None = None) -> DataFrame:
     """Keep the monthly late-risk figures current as re-exports arrive.
 
-    Each micro-batch stores its rows, rebuilds customers, orders and shipping
-    from all rows received (the latest batch of each line wins) and writes the
-    monthly figures; both are versioned by micro-batch id.
+    The state of lines, customers and orders lives in the stream's checkpoint
+    (see ``risk``).  A micro-batch adds what it changes to the figures of the one
+    before and writes them under its own id, so a replayed one counts once.
     Returns the figures after the last batch.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Only the new rows are written; the latest batch of a line wins on reading.
+    def process(changes: DataFrame, batch_id: int) -> None:
         own = _version(batch_id)
-        drop_header_rows(batch).select(*EXPORT_COLUMNS, BATCH).write.mode("overwrite").parquet(f"{root}/received/{own}")
-        before = [r for r in _committed(spark, root) if r < own]
-        rows = latest_lines(spark.read.parquet(*[f"{root}/received/{v}" for v in [*before, own]]))
-        customers = N.build_customers(rows)
-        orders = N.build_orders(rows, customers)
-        shipping = N.build_shipping(rows, orders)
-        monthly_late_risk({"orders": orders, "shipping": shipping}) \
-            .write.mode("overwrite").parquet(f"{root}/monthly/{_version(batch_id)}")
-        WH.commit_run(spark, root, _version(batch_id), "", kind="monthly")
-
-    _run(spark, source, f"{root}/checkpoint", process, max_files, base_path)
+        counts = add_up(changes)
+        if before := [v for v in _committed(spark, root) if v < own]:
+            counts = counts.unionByName(spark.read.parquet(f"{root}/monthly/{before[-1]}").drop("late_risk"))
+        counts = counts.groupBy("year_month").agg(
+            F.sum("late_orders").alias("late_orders"), F.sum("total_orders").alias("total_orders")).where("total_orders > 0")
+        late_share(counts).coalesce(1).write.mode("overwrite").parquet(f"{root}/monthly/{own}")
+        WH.commit_run(spark, root, own, "", kind="monthly")
+
+    setting, store = STATE_STORE
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, store)
+    try:
+        _run(spark, source, f"{root}/checkpoint", process, max_files, base_path,
+             lambda rows: order_figures(drop_header_rows(rows)))
+    finally:
+        spark.conf.set(setting, usual)
     versions = _committed(spark, root)
     if not versions:
         return spark.createDataFrame([], "year_month string, late_orders bigint, total_orders bigint, late_risk double")

@@ -6,12 +6,15 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from shipwise.operators.merge import BATCH
+from shipwise.operators.delivery import monthly_late_risk
+from shipwise.operators.merge import BATCH, latest_lines
+from shipwise.operators.normalize import build_customers, build_orders, shipments
 from shipwise.plans import upsert as U
 from shipwise.reference_sql import STREAM_EXPORT_DELTA_SQL, STREAM_MONTHLY_LATE_RISK_SQL, UPSERT_EXPORT_DELTA_SQL
 from shipwise.sources.export import read_order_export
 from shipwise.streaming import delta as ST
-from tests.helpers import as_bag
+from tests.helpers import as_bag, export_frame
+from tests.test_current import EXPORT, STEPS, line
 
 
 def _land(delta, folder, batches):
@@ -49,6 +52,20 @@ def test_stream_resumes_after_stop(spark, data_root, scratch):
     assert again.count() == staged.count()
 
 
+def test_figures_are_taken_back(spark, scratch):
+    # customers appear and vanish, lines change their order, month and flag
+    steps = [EXPORT, *STEPS, [line(10, 1, 1, late_delivery_risk="1"), line(900, 90, 2)]]
+    for n, lines in enumerate(steps):
+        rows = export_frame(spark, lines).withColumn(BATCH, F.lit(n).cast("bigint")).withColumn(
+            "exported_at", F.lit(None).cast("timestamp_ntz"))
+        rows.coalesce(1).write.parquet(f"{scratch}/landing/batch={n}")
+        found = ST.stream_monthly_late_risk(spark, f"{scratch}/landing/*", f"{scratch}/monthly", base_path=f"{scratch}/landing")
+        merged = latest_lines(spark.read.parquet(f"{scratch}/landing").drop("batch"))
+        orders = build_orders(merged, build_customers(merged))
+        expected = monthly_late_risk({"orders": orders, "shipping": shipments(merged, orders)})
+        assert as_bag(found.collect()) == as_bag(expected.collect()), n
+
+
 def test_upsert_batch_by_batch_equals_all_at_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     export = read_order_export(spark, f"{folder}/order_export.parquet")

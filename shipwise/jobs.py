@@ -173,8 +173,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load and month removal --------------------------------------------------
 
 def load_order_export(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
-    """A fresh full-refresh load of the export (a new committed run)."""
+    """A fresh full-refresh load of the export (a new committed run).  Only loads
+    with the default ``threshold`` serve the analyses."""
     root, fp = L.warehouse_root(spark, _export(data_dir))
+    fp = L.load_key(fp, threshold)
     counts = L.load_order_export(spark, S.read_order_export(spark, _export(data_dir)), root, fp, threshold)
     L.forget_resolved(spark, root)
     return counts
@@ -470,18 +472,18 @@ def train_test_split(spark: SparkSession, data_dir: str, key: str = "item_id", t
 
 def _classifier(spark: SparkSession, data_dir: str) -> str:
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
-    return C.ensure_classifier(spark, _w(spark, data_dir), f"{folder}/classifier", "")
+    return C.ensure_classifier(spark, _w(spark, data_dir), f"{folder}/classifier")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features scaled with the training rows' mean and deviation."""
-    return spark.read.parquet(f"{_classifier(spark, data_dir)}/scaled_features").drop("order_id")
+    return C.standardized_lines(spark, _classifier(spark, data_dir)).drop("order_id")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class weights that balance late and on-time training rows."""
-    scaled = spark.read.parquet(f"{_classifier(spark, data_dir)}/scaled_features")
-    return M.balanced_class_weights(scaled.where(~F.col("is_test")))
+    lines = spark.read.parquet(f"{_classifier(spark, data_dir)}/lines").withColumnRenamed("late_delivery_risk", "label")
+    return M.balanced_class_weights(lines.where(~F.col("is_test")))
 
 
 def fit_late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,13 +513,21 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_classifier(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Trains, evaluates and stores a new classifier run; returns its report.
-    ``settings`` are those of ``train_late_delivery_classifier`` (key,
-    test_size, seed, c, max_iter)."""
+    ``settings`` are ``key``, ``test_size``, ``seed``, ``c`` and ``max_iter``.  The other
+    classifier jobs use runs with default settings only."""
     folder, _ = L.ensure_warehouse(spark, _export(data_dir))
-    out = C.late_delivery_classifier(spark, _w(spark, data_dir), f"{folder}/classifier", "", **settings)
+    out = C.late_delivery_classifier(spark, _w(spark, data_dir), f"{folder}/classifier", **settings)
     return spark.read.parquet(f"{out}/classification_report")
 
 
+def compare_classifier_settings(spark: SparkSession, data_dir: str, settings: list[dict] | None = None) -> DataFrame:
+    """How far the classifier's accuracy depends on its settings: by default both
+    ways to split, by line and by order, with three seeds each."""
+    settings = settings or [{"key": key, "seed": seed} for key in ("item_id", "order_id") for seed in (42, 43, 44)]
+    folder, _ = L.ensure_warehouse(spark, _export(data_dir))
+    return C.compare_settings(spark, _w(spark, data_dir), f"{folder}/classifier", settings)
+
+
 # --- weekly re-exports ------------------------------------------------------------
 
 def upsert_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:

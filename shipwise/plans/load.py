@@ -129,6 +129,11 @@ def warehouse_root(spark: SparkSession, export_path: str) -> tuple[str, str]:
     return state_dir(spark, "warehouse", fp), fp
 
 
+def load_key(fingerprint: str, threshold: float = 0.6) -> str:
+    """What a load depends on: its input and the threshold for months."""
+    return f"{fingerprint} threshold={threshold}"
+
+
 def ensure_warehouse(spark: SparkSession, export_path: str) -> tuple[str, str]:
     """Load the export at ``export_path`` unless a committed load of the
     same input exists; returns the run folder and the root."""
@@ -136,10 +141,11 @@ def ensure_warehouse(spark: SparkSession, export_path: str) -> tuple[str, str]:
     key = (spark.sparkContext.applicationId, root)
     if key in _RESOLVED:
         return _RESOLVED[key], root
-    run_id = WH.latest_run(spark, root, fp)
+    load = load_key(fp)
+    run_id = WH.latest_run(spark, root, load)
     if run_id is None:
-        load_order_export(spark, read_order_export(spark, export_path), root, fp)
-        run_id = WH.latest_run(spark, root, fp)
+        load_order_export(spark, read_order_export(spark, export_path), root, load)
+        run_id = WH.latest_run(spark, root, load)
     _RESOLVED[key] = WH.run_dir(root, run_id)
     return _RESOLVED[key], root
 

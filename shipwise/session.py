@@ -76,13 +76,15 @@ def source_state(spark: SparkSession, kind: str, *paths: str) -> str:
     root = state_dir(spark, kind, path_key(*paths))
     files = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
     known = read_if_exists(spark, f"{root}/files")
-    turn = None if known is None else known.agg(F.max("turn")).first()[0]
-    if turn is not None:
+    turn, seen = 1, None
+    if known is not None:
+        turn = known.agg(F.max("turn")).first()[0]
         seen = known.where(F.col("turn") == turn).select(*files.columns)
         if not seen.join(files, files.columns, "left_anti").isEmpty():
-            turn += 1
-    turn = turn or 1
-    files.withColumn("turn", F.lit(turn)).coalesce(1).write.mode("append").parquet(f"{root}/files")
+            turn, seen = turn + 1, None
+    new = files if seen is None else files.join(seen, files.columns, "left_anti")
+    if seen is None or not new.isEmpty():  # only what isn't listed yet is added
+        new.withColumn("turn", F.lit(turn)).coalesce(1).write.mode("append").parquet(f"{root}/files")
     return f"{root}/turn={turn}"
 
 

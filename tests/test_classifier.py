@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shipwise import jobs
 from shipwise.operators import classifier as M
+from tests.helpers import as_bag, export_frame, norm
 
 
 def test_split_sizes_and_partitioning(spark):
@@ -93,3 +95,29 @@ def test_fit_matches_newton_solution(spark):
     ref = _newton(x, y, np.array([wmap[v] for v in y]))
     assert intercept == pytest.approx(ref[0], abs=1e-5)
     assert coefs == pytest.approx(list(ref[1:]), abs=1e-5)
+
+
+def test_other_settings_change_no_stored_result(spark, scratch):
+    lines = [{"order_item_id": str(i), "order_id": str(i // 2), "order_date": f"{i % 3 + 1}/5/2017 9:00",
+              "late_delivery_risk": str(int(i % 7 > 2)), "shipping_mode": ["First Class", "Same Day"][i % 5 > 2],
+              "days_for_shipment_scheduled": str(i % 4)} for i in range(120)]
+    export_frame(spark, lines).write.parquet(f"{scratch}/order_export.parquet")
+    results = lambda: [as_bag(job(spark, scratch).collect()) for job in (
+        jobs.classifier_accuracy, jobs.fit_late_delivery_model, jobs.standardize_features, jobs.revenue_at_risk)]
+    before = results()
+    jobs.late_delivery_classifier(spark, scratch, test_size=0.5)
+    jobs.load_order_export(spark, scratch, threshold=1.01)
+    settings = [{"test_size": 0.5}, {}, {"c": 1}]  # the last two are the same
+    found = {r.test_size: r for r in jobs.compare_classifier_settings(spark, scratch, settings).collect()}
+    assert results() == before and sorted(found) == [0.2, 0.5]
+    assert (found[0.2].n_test, found[0.5].n_test) == (24, 60) and before[0] == [(norm(found[0.2].accuracy), 24)]
+
+
+def test_combinations_give_the_scaling_of_all_lines(spark):
+    rows = [([float(i % 3), 0.1], i % 2) for i in range(60)]
+    train = spark.createDataFrame(rows, "features array<double>, label long")
+    few = train.groupBy("features", "label").count()
+    every, counted = M.fit_scaling(train, 2), M.fit_scaling(few, 2, F.col("count"))
+    assert counted.means == pytest.approx(every.means) and counted.sds == pytest.approx(every.sds)
+    assert every.sds[1] == 0.0 and every.sds[0] == pytest.approx(np.std([i % 3 for i in range(60)]))
+    assert as_bag(M.balanced_class_weights(few, F.col("count")).collect()) == as_bag(M.balanced_class_weights(train).collect())

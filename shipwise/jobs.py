@@ -193,10 +193,12 @@ def load_order_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_order_export_files(spark: SparkSession, path: str, encoding: str = "UTF-8",
                             multi_line: bool = True) -> DataFrame:
     """Loads CSV export files (a file, a folder or a pattern) into their own
-    warehouse.  Without ``multi_line`` large files are split over tasks, but
-    no quoted field may hold a line break."""
+    warehouse.  Large files are split over tasks.  Without ``multi_line`` the
+    lines aren't stored in between, but no quoted field may hold a line break."""
     root = state_dir(spark, "warehouse_files", path_key(path))
-    return L.load_order_export(spark, S.read_order_export_files(spark, path, encoding, multi_line), root)
+    rows = (S.split_export_files(spark, path, WH.run_dir(f"{root}/parsed", WH.new_run_id()), encoding) if multi_line
+            else S.read_order_export_files(spark, path, encoding))
+    return L.load_order_export(spark, rows, root)
 
 
 def monthly_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, HEADER_TEXT
 # A NULL marker that never occurs in text, so no real value is read as NULL;
 # fields the parser still reports as NULL (empty or missing) become ''.
 _NO_NULL_MARKER = "\u0000"
+# More lines than one task can read; Spark numbers a task's rows below it.
+BLOCK_LINES = 2**33
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER,
                 "emptyValue": "", "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -30,14 +32,48 @@ def read_order_export_files(spark: SparkSession, path: str, encoding: str = "UTF
     """CSV export files read by position into the 53 text columns.
 
     Header lines stay in as data rows (see :func:`drop_header_rows`).  Quoted
-    line breaks need ``multi_line=True``, which makes each file a single task,
-    so it is off by default.  Empty fields are ''.
+    line breaks need ``multi_line=True``, which makes each file a single task;
+    :func:`split_export_files` reads them in many.  Empty fields are ''.
     """
     opts = dict(_CSV_OPTIONS, header="false", encoding=encoding, multiLine=str(multi_line).lower())
     raw = spark.read.schema(EXPORT_SCHEMA).options(**opts).csv(path)
     return raw.fillna("", subset=EXPORT_COLUMNS)
 
 
+def export_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The physical lines of CSV files, read in as many tasks as the files have
+    blocks: ``file``, ``line_no`` (rising within a file, a block's lines from a
+    multiple of ``BLOCK_LINES``) and ``text``.
+
+    Works for encodings in which a line break is the byte 10, so not for UTF-16.
+    The numbers hold for one reading: store the lines before using them twice.
+    """
+    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    blocks = Window.orderBy("at")  # one row per block of the files
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", at.alias("at"), (F.monotonically_increasing_id() % BLOCK_LINES).alias("row"))
+    numbered = lines.select("at").distinct().withColumn("block", F.row_number().over(blocks).cast("bigint"))
+    return lines.join(F.broadcast(numbered), "at").select(
+        F.col("at.file").alias("file"), (F.col("block") * BLOCK_LINES + F.col("row")).alias("line_no"),
+        text.alias("text"))
+
+
+def split_export_files(spark: SparkSession, path: str, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """CSV export files with quoted line breaks as the 53 text columns.
+
+    Each block of a file is read by a task of its own.  Whether it begins inside
+    quotes follows from the number of quotes before it, so one large file needs
+    no single reader.  The lines and the parsed rows are stored below ``folder``.
+    Blank lines between records are skipped.
+    """
+    export_file_lines(spark, path, encoding).write.parquet(f"{folder}/lines")
+    records = csv_records(spark.read.parquet(f"{folder}/lines"), BLOCK_LINES)
+    records = records.withColumn("record", F.regexp_replace("record", "\r\\z", "")).where("record != ''")
+    parse_csv_records(records).select(*EXPORT_COLUMNS).write.parquet(f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def drop_header_rows(raw: DataFrame) -> DataFrame:
     """Remove copies of the header line: rows whose ``type`` and ``order_id``
     equal their header texts exactly.  Every other row is kept, repeats too."""
@@ -58,22 +94,25 @@ def csv_records(lines: DataFrame, bucket_lines: int = 1_000_000) -> DataFrame:
     A line starts a new record exactly when the lines before it hold an even
     number of double quotes.  That running count is computed per range
     bucket of ``line_no`` plus a running total over the (few) buckets, so no
-    window ever spans the whole file.  Returns ``line_no`` (first physical
-    line of the record) and ``record`` (its lines joined by line breaks).
+    window ever spans the whole file.  Where the lines name their ``file``, the
+    count starts anew in each, so an open quote ends with its file.  Returns
+    ``line_no`` (first physical line of the record) and ``record`` (its lines joined
+    by line breaks).
     """
+    file = F.col("file") if "file" in lines.columns else F.lit("")
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
     bucket = F.floor(F.col("line_no") / F.lit(bucket_lines))
-    base = lines.select("line_no", "text", quotes.alias("q"), bucket.alias("b"))
+    base = lines.select("line_no", "text", quotes.alias("q"), bucket.alias("b"), file.alias("f"))
 
     # quotes before each bucket: one row per bucket, so its size is bounded by
     # max(line_no) / bucket_lines
-    per_bucket = base.groupBy("b").agg(F.sum("q").alias("bq"))
-    over_buckets = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select("b", F.coalesce(F.sum("bq").over(over_buckets), F.lit(0)).alias("q_before_b"))
+    per_bucket = base.groupBy("f", "b").agg(F.sum("q").alias("bq"))
+    over_buckets = Window.partitionBy("f").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select("f", "b", F.coalesce(F.sum("bq").over(over_buckets), F.lit(0)).alias("q_before_b"))
 
-    in_bucket = Window.partitionBy("b").orderBy("line_no")
+    in_bucket = Window.partitionBy("f", "b").orderBy("line_no")
     marked = (
-        base.join(F.broadcast(per_bucket), "b")
+        base.join(F.broadcast(per_bucket), ["f", "b"])
         .withColumn("q_before", F.col("q_before_b") + F.coalesce(
             F.sum("q").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("is_start", F.col("q_before") % 2 == 0)
@@ -81,9 +120,9 @@ def csv_records(lines: DataFrame, bucket_lines: int = 1_000_000) -> DataFrame:
             in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     )
     # a record can run over a bucket edge: carry the last start forward
-    last_start = marked.groupBy("b").agg(F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("ls"))
-    last_start = last_start.select("b", F.max("ls").over(over_buckets).alias("prev_start"))
-    assigned = marked.join(F.broadcast(last_start), "b").select(
+    last_start = marked.groupBy("f", "b").agg(F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("ls"))
+    last_start = last_start.select("f", "b", F.max("ls").over(over_buckets).alias("prev_start"))
+    assigned = marked.join(F.broadcast(last_start), ["f", "b"]).select(
         F.coalesce("start_in_b", "prev_start").alias("record_line"), "line_no", "text")
 
     joined = F.array_join(

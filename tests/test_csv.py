@@ -4,9 +4,10 @@ brute-force check against Python's csv module on the sample file."""
 import csv
 import io
 import os
+import random
 
 from shipwise.schemas import EXPORT_COLUMNS
-from shipwise.sources.export import read_order_export_csv, short_csv_records
+from shipwise.sources.export import export_file_lines, read_order_export_csv, short_csv_records, split_export_files
 
 
 def _lines(spark, texts):
@@ -61,3 +62,28 @@ def test_latin1_file(spark, scratch):
         f.write(",".join(fields) + "\n")
     row = read_order_export_files(spark, f"{scratch}/latin1.csv", encoding="ISO-8859-1").first()
     assert row.customer_city == "Bogotá" and row.product_name == 'Tienda "Ñandú", grande'
+
+
+def test_large_files_are_split_between_and_within_records(spark, scratch):
+    draw = random.Random(4)
+    fields = ["", "plain", 'a "quoted" word', "comma, here", "line\nbreak", "two\n\n\"breaks\"\r\n", "é", " "]
+    os.mkdir(f"{scratch}/files")
+    expected = []
+    for name in ("a", "b"):
+        rows = [[str(i), *[draw.choice(fields) for _ in range(52)]] for i in range(600)]
+        with open(f"{scratch}/files/{name}.csv", "w", encoding="latin-1", newline="") as file:
+            csv.writer(file).writerows(rows)
+        expected += rows
+    with open(f"{scratch}/files/c.csv", "w") as file:
+        file.write('open,"quote never closed\n')  # must not reach into the next file
+    with open(f"{scratch}/files/d.csv", "w") as file:
+        file.write("last\n\n")
+    expected += [["last", *[""] * 52]]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert export_file_lines(spark, f"{scratch}/files").rdd.getNumPartitions() > 20
+        found = [list(r) for r in split_export_files(spark, f"{scratch}/files", f"{scratch}/parsed", "iso-8859-1").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(r for r in found if r[0] != "open") == sorted(expected)

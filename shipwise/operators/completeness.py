@@ -91,7 +91,12 @@ def cascade_delete_orders(tables: dict[str, DataFrame], months: DataFrame) -> di
     those of all other orders stay where they are.  A line or shipment without
     an order row belongs to no flagged month and stays.
     """
-    removed = incomplete_month_orders(tables["orders"], months).select("order_id")
+    return remove_orders(tables, incomplete_month_orders(tables["orders"], months))
+
+
+def remove_orders(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str, DataFrame]:
+    """The tables without the orders listed by ``order_id``, their lines and shipments."""
+    removed = removed.select("order_id")
     out = dict(tables)
     for name, key in [("orders", "id"), ("order_items", "order_id"), ("shipping", "order_id")]:
         out[name] = tables[name].join(removed.withColumnRenamed("order_id", key), key, "left_anti").select(

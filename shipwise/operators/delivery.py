@@ -23,19 +23,29 @@ def _ratio(num, den):
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))
 
 
-def orders_with_customer(t: Tables) -> DataFrame:
-    """Orders whose customer exists (a semi-join: customers adds no column)."""
-    customers = t["customers"].select(F.col("id").alias("customer_id"))
-    return t["orders"].join(customers, "customer_id", "left_semi")
-
-
 def order_shipments(t: Tables, require_customer: bool = True) -> DataFrame:
-    """One row per order that has a shipping row, with the shipping columns."""
-    orders = orders_with_customer(t) if require_customer else t["orders"]
+    """One row per order that has a shipping row, with the shipping columns.
+    Reads the stored join where ``t`` holds one (see :func:`shared_results`)."""
+    joined = t.get("order_shipments")
+    if joined is not None:
+        return joined.where("has_customer") if require_customer else joined
+    orders = t["orders"]
+    if require_customer:  # a semi-join: customers adds no column
+        orders = orders.join(t["customers"].select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
     ship = t["shipping"].withColumnRenamed("id", "shipping_id")
     return orders.withColumnRenamed("id", "order_id").join(ship, "order_id")
 
 
+def shared_results(t: Tables) -> Tables:
+    """What several analyses start from, to be stored and added to ``t``: orders
+    with their shipments, and the delays per category and region."""
+    known = t["customers"].select(F.col("id").alias("customer_id"), F.lit(True).alias("has_customer"))
+    return {
+        "order_shipments": order_shipments(t, False).join(known, "customer_id", "left").fillna(False, "has_customer"),
+        "category_region_groups": _category_region_groups(t),
+    }
+
+
 def top_quantity_items(t: Tables, k: int = 10) -> DataFrame:
     """The k order lines with the largest quantities, with the actual over
     scheduled delivery days as a percentage (a duration ratio that can
@@ -87,9 +97,7 @@ def monthly_late_risk(t: Tables) -> DataFrame:
     """Per order month: orders flagged late, all orders, and their share
     (rounded half away from zero to 2 decimals).  Unparseable dates form
     one NULL month."""
-    joined = t["orders"].select(F.col("id").alias("order_id"), "order_date").join(
-        t["shipping"].select("order_id", "late_delivery_risk"), "order_id")
-    per_month = joined.groupBy(year_month(parse_order_ts("order_date")).alias("year_month")).agg(
+    per_month = order_shipments(t, False).groupBy(year_month(parse_order_ts("order_date")).alias("year_month")).agg(
         F.sum("late_delivery_risk").cast("bigint").alias("late_orders"),
         F.count(F.lit(1)).alias("total_orders"),
     )
@@ -111,10 +119,12 @@ def product_categories(t: Tables) -> DataFrame:
 
 
 def _category_region_groups(t: Tables) -> DataFrame:
+    if "category_region_groups" in t:
+        return t["category_region_groups"]
     # order-level join first (1:1 on the order id), then the lines, then the
     # product's category: line rows are shuffled twice, by order and by product
-    per_order = t["orders"].select(F.col("id").alias("order_id"), F.col("order_region").alias("region")).join(
-        t["shipping"].select("order_id", "days_actual", "days_scheduled"), "order_id")
+    per_order = order_shipments(t, False).select(
+        "order_id", F.col("order_region").alias("region"), "days_actual", "days_scheduled")
     lines = (
         per_order.join(t["order_items"].select("order_id", "product_id"), "order_id")
         .join(product_categories(t), "product_id")

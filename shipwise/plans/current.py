@@ -93,6 +93,9 @@ def current_tables(spark: SparkSession, versions: list[str], numbered: bool = Fa
     Shipments only get their generated ``id`` if ``numbered``: one new order
     shifts the numbers of all that follow it.
     """
+    if len(versions) == 1:  # a full load has written them
+        tables = WH.read_tables(spark, versions[0])
+        return tables if numbered else tables | {"shipping": tables["shipping"].drop("id")}
     tables = _all_months(spark, versions)
     if numbered:
         tables["shipping"] = N.number_shipments(tables["shipping"])

@@ -73,7 +73,7 @@ def write_warehouse(spark: SparkSession, staged: DataFrame, out: str, threshold:
 
     Beside the seven tables it keeps, under ``_stage``, the order tables before
     month removal and, under ``_reports``, the monthly figures, the flagged
-    months and the conflicting item ids.
+    months with their orders, and the conflicting item ids.
     """
 
     WH.write_tables({
@@ -103,7 +103,8 @@ def write_warehouse(spark: SparkSession, staged: DataFrame, out: str, threshold:
     WH.write_tables({"incomplete_months": D.incomplete_months(stats, D.typical_items_per_order(stats), threshold)},
                     f"{out}/{REPORTS}")
     flagged = spark.read.parquet(f"{out}/{REPORTS}/incomplete_months")
-    final = D.cascade_delete_orders(stage, flagged)
+    WH.write_tables({"removed_orders": D.incomplete_month_orders(stage["orders"], flagged)}, f"{out}/{REPORTS}")
+    final = D.remove_orders(stage, spark.read.parquet(f"{out}/{REPORTS}/removed_orders"))
     WH.write_tables({k: final[k] for k in ("orders", "order_items", "shipping")}, out)
 
 

@@ -23,9 +23,13 @@ REPORTS = {
 def delivery_performance_report(spark: SparkSession, t: dict[str, DataFrame], root: str) -> DataFrame:
     """Run the eight delivery analyses with their default parameters, write
     each as a table of a new run under ``root`` and commit the run, so a
-    rerun replaces the set whole; returns the row count written per report."""
+    rerun replaces the set whole; returns the row count written per report.
+    Joins that several analyses need run once and are stored with them."""
     run_id = WH.new_run_id()
     out_dir = WH.run_dir(root, run_id)
+    shared = A.shared_results(t)
+    WH.write_tables(shared, f"{out_dir}/_shared")
+    t = t | WH.read_tables(spark, f"{out_dir}/_shared", list(shared))
     counts = []
     for name, fn in REPORTS.items():
         path = f"{out_dir}/{name}"

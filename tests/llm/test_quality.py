@@ -1,6 +1,10 @@
 import random
 
-from shipwise.llm.quality import held_out, keep_good_documents, score_documents
+import numpy as np
+
+from shipwise.llm.quality import (
+    fit_positive_unlabelled, good_share, held_out, keep_good_documents, risk_and_slopes, score_documents,
+)
 from tests.llm.rows import documents, odd_rows, words
 
 
@@ -42,3 +46,41 @@ def test_odd_rows_and_missing_labels(spark):
     scored = score_documents(documents(spark, rows + odd_rows()), labels).collect()
     assert len(scored) == len(rows) + len(odd_rows()) and all(r.score is not None for r in scored)
     assert score_documents(documents(spark, []), labels).collect() == []
+
+
+def test_labels_of_good_texts_are_enough(spark):
+    rows, labels = _corpus(spark)
+    found = score_documents(documents(spark, rows), labels.where("quality = 1")).where("held_out").collect()
+    assert sum(r.predicted == (r.doc_id % 5 > 0) for r in found) / len(found) > 0.95
+
+
+def test_order_of_rows_has_no_influence(spark):
+    rows, labels = _corpus(spark)
+    docs = documents(spark, rows)
+    turned = docs.repartition(7, "text").orderBy("text")
+    assert sorted(score_documents(docs, labels).collect()) == sorted(score_documents(turned, labels.repartition(3)).collect())
+
+
+def test_share_of_good_texts():
+    draw = np.random.default_rng(4)
+    good = draw.normal(0, 1, (1500, 5))
+    for share in (0.3, 0.6, 0.9):
+        n = int(3000 * share)
+        mixed = np.concatenate([draw.normal(0, 1, (n, 5)), draw.normal(3, 1, (3000 - n, 5))])
+        assert abs(good_share(good, draw.permutation(mixed)) - share) < 0.06
+
+
+def test_slopes_equal_finite_differences():
+    draw = np.random.default_rng(5)
+    good, mixed = draw.normal(0, 1, (40, 6)), draw.normal(0.5, 1, (50, 6))
+    for prior in (None, 0.4):
+        net = fit_positive_unlabelled(good, mixed, prior, steps=3)
+        slopes = risk_and_slopes(net, good, mixed, prior)[1]
+        for weights, slope in zip((net.hidden, net.hidden_bias, net.output, net.output_bias), slopes):
+            at = tuple(0 for _ in weights.shape)
+            before, risks = weights[at], []
+            for change in (1e-5, -1e-5):
+                weights[at] = before + change
+                risks.append(risk_and_slopes(net, good, mixed, prior)[0])
+            weights[at] = before
+            assert abs((risks[0] - risks[1]) / 2e-5 - slope[at]) < 1e-6

@@ -1,7 +1,7 @@
 import random
 import re
 
-from shipwise.llm.licenses import scan_licenses
+from shipwise.llm.licenses import TEMPLATES, scan_licenses
 from tests.llm.rows import documents, odd_rows
 
 PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
@@ -43,3 +43,30 @@ def test_wording_around_the_key_phrase_sets_the_score(spark):
 
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_index_finds_what_comparing_every_template_at_every_word_finds(spark):
+    draw = random.Random(9)
+
+    def text():
+        parts = []
+        for _ in range(draw.randrange(1, 5)):
+            own = list(draw.choice(TEMPLATES).words)
+            for _ in range(draw.randrange(3)):
+                own[draw.randrange(len(own))] = draw.choice(["the", "software", "license"])
+            parts += own[draw.randrange(3) * (len(own) > 6):] + ["filler"] * draw.randrange(3)
+        return " ".join(parts)
+
+    rows = [(i, text(), "s") for i in range(300)]
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, rows)).collect()}
+    for i, own, _ in rows:
+        own, labels, score = own.split(), set(), 0.0
+        for t in TEMPLATES:
+            key = t.key.split()
+            for start in range(len(own)):
+                if own[start:start + len(key)] == key:
+                    labels.add(t.label)
+                    at = start - t.key_at
+                    same = sum(0 <= at + k < len(own) and own[at + k] == w for k, w in enumerate(t.words))
+                    score = max(score, same / len(t.words))
+        assert found[i].labels == ",".join(sorted(labels)) and abs(found[i].score - score) < 1e-12

@@ -21,13 +21,12 @@ from shipwise.operators.merge import BATCH
 from shipwise.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 from shipwise.sources import warehouse as WH
 from shipwise.sources.export import drop_header_rows, is_header_row
-from shipwise.streaming.risk import STATE_STORE, add_up, order_figures
+from shipwise.streaming.risk import MICRO, month_changes
 
 DELTA_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [
     T.StructField(BATCH, T.LongType(), True),
     T.StructField("exported_at", T.TimestampNTZType(), True),
 ])
-MICRO = "micro_batch"
 
 
 def _version(batch_id: int) -> str:
@@ -35,13 +34,13 @@ def _version(batch_id: int) -> str:
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, process, max_files: int | None,
-         base_path: str | None, steps=lambda rows: rows) -> None:
+         base_path: str | None) -> None:
     reader = spark.readStream.schema(DELTA_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if base_path:
         reader = reader.option("basePath", base_path)
-    query = (steps(reader.parquet(source)).writeStream.foreachBatch(process)
+    query = (reader.parquet(source).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -93,14 +92,14 @@ def stream_monthly_late_risk(spark: SparkSession, source: str, root: str, max_fi
                              base_path: str | None = None) -> DataFrame:
     """Keep the monthly late-risk figures current as re-exports arrive.
 
-    The state of lines, customers and orders lives in the stream's checkpoint
-    (see ``risk``).  A micro-batch adds what it changes to the figures of the one
-    before and writes them under its own id, so a replayed one counts once.
+    The state of lines, customers and orders lives under ``root/state`` (see
+    ``risk``).  A micro-batch adds what it changes to the state and figures of those
+    before and writes both under its own id, so a replayed one counts once.
     Returns the figures after the last batch.
     """
-    def process(changes: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         own = _version(batch_id)
-        counts = add_up(changes)
+        counts = month_changes(spark, drop_header_rows(batch), batch_id, f"{root}/state")
         if before := [v for v in _committed(spark, root) if v < own]:
             counts = counts.unionByName(spark.read.parquet(f"{root}/monthly/{before[-1]}").drop("late_risk"))
         counts = counts.groupBy("year_month").agg(
@@ -108,14 +107,7 @@ def stream_monthly_late_risk(spark: SparkSession, source: str, root: str, max_fi
         late_share(counts).coalesce(1).write.mode("overwrite").parquet(f"{root}/monthly/{own}")
         WH.commit_run(spark, root, own, "", kind="monthly")
 
-    setting, store = STATE_STORE
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, store)
-    try:
-        _run(spark, source, f"{root}/checkpoint", process, max_files, base_path,
-             lambda rows: order_figures(drop_header_rows(rows)))
-    finally:
-        spark.conf.set(setting, usual)
+    _run(spark, source, f"{root}/checkpoint", process, max_files, base_path)
     versions = _committed(spark, root)
     if not versions:
         return spark.createDataFrame([], "year_month string, late_orders bigint, total_orders bigint, late_risk double")

@@ -1,33 +1,34 @@
 """Monthly late risk as running state: every line's effect can be taken back.
 
-Lines pass three keyed steps in one streaming query.  The first keeps the latest
-version of each order line and tells what a new version adds and takes back.  The
-second lets orders through while their customer is known.  The third keeps each
-order's date and late flag and reports when they change.  So a micro-batch
-reads and writes the state of its own lines, customers and orders only, and adds
-a few numbers to the monthly figures.
+The state is three logs of signed counts, to which each micro-batch adds what it
+changes: lines with what they tell about customers and orders, complete lines per
+customer, and dates and late flags per order.  A micro-batch looks its own items,
+customers and orders up there and adds up the figures of the orders it affects,
+as they were and as they are now.  The stored lines are read by a few columns and
+never built again.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shipwise.functions import lenient_int, not_blank
 from shipwise.functions.text import parse_order_ts, year_month
 from shipwise.operators.merge import BATCH, item_number
 
+MICRO = "micro_batch"
+
 # What the figures depend on: a customer's complete lines, an order's header
 # (with the customer it names), and an order's shipment.
 LINE = ["customer", "order_id", "owner", "order_date", "shipped", "late"]
-SIGNAL = "key string, order_id bigint, order_date string, late bigint, n bigint"
-STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+LOGS = {
+    "lines": f"item string, {BATCH} bigint, customer bigint, order_id bigint, owner bigint, order_date string, "
+             "shipped bigint, late bigint, n bigint",
+    "customers": "customer bigint, n bigint",
+    # a header has an owner and a date, a shipment a late flag
+    "orders": "order_id bigint, owner bigint, order_date string, late bigint, n bigint",
+}
 
 
 def _when_filled(columns: list[str], value: F.Column) -> F.Column:
@@ -59,117 +60,83 @@ def line_facts(staged: DataFrame) -> DataFrame:
         F.when(F.col("item").isNotNull(), F.col(BATCH)).otherwise(0).alias(BATCH), *LINE)
 
 
-class LatestLines(StatefulProcessor):
-    """Per item: the lines of its latest batch."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("lines", "batch bigint, lines string")
-
-    def handleInputRows(self, key, rows, timers) -> Iterator[Row]:
-        batch, lines = self.state.get() or (None, "[]")
-        before = Counter({tuple(line): n for line, n in json.loads(lines)})
-        now = before.copy()
-        for row in rows:
-            if batch is None or row[BATCH] > batch:
-                batch, now = row[BATCH], Counter()
-            if row[BATCH] == batch:
-                now[tuple(row[c] for c in LINE)] += 1
-        self.state.update((batch, json.dumps(list(now.items()))))
-        for line in before | now:
-            if n := now[line] - before[line]:
-                yield from self._signals(*line, n)
-
-    @staticmethod
-    def _signals(customer, order_id, owner, order_date, shipped, late, n) -> Iterator[Row]:
-        if customer is not None:
-            yield Row(key=f"customer {customer}", order_id=None, order_date=None, late=None, n=n)
-        if order_id is not None:
-            yield Row(key=f"customer {owner}", order_id=order_id, order_date=order_date, late=None, n=n)
-        if shipped is not None:
-            yield Row(key=f"order {shipped}", order_id=shipped, order_date=None, late=late, n=n)
-
-    def close(self) -> None:
-        pass
-
-
-class KnownCustomers(StatefulProcessor):
-    """Per customer: its complete lines, and the order headers that name it.
-    Headers go on while there is such a line; shipments always do."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.complete = handle.getValueState("complete", "n bigint")
-        self.headers = handle.getMapState("headers", "order_id bigint, order_date string", "n bigint")
-
-    def handleInputRows(self, key, rows, timers) -> Iterator[Row]:
-        added, changes = 0, Counter()
-        for row in rows:
-            if row.late is not None:
-                yield row
-            elif row.order_id is None:
-                added += row.n
-            else:
-                changes[row.order_id, row.order_date] += row.n
-        if not added and not changes:
-            return
-        before = (self.complete.get() or (0,))[0]
-        if added:
-            self.complete.update((before + added,))
-        if before and not before + added:  # take back all that went on
-            yield from self._signals(key, {tuple(h): -n for h, (n,) in self.headers.iterator()})
-        for header, n in changes.items():
-            total = n + (self.headers.getValue(header) or (0,))[0]
-            self.headers.updateValue(header, (total,)) if total else self.headers.removeKey(header)
-        if before + added:
-            yield from self._signals(key, changes if before else {tuple(h): n for h, (n,) in self.headers.iterator()})
-
-    @staticmethod
-    def _signals(key, headers: dict) -> Iterator[Row]:
-        for (order_id, order_date), n in headers.items():
-            if n:
-                yield Row(key=key[0], order_id=order_id, order_date=order_date, late=None, n=n)
-
-    def close(self) -> None:
-        pass
-
-
-class OrderRisk(StatefulProcessor):
-    """Per order: its smallest date text and late flag, once it has both."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("values", "dates string, flags string")
-
-    def handleInputRows(self, key, rows, timers) -> Iterator[Row]:
-        dates, flags = ({v: n for v, n in json.loads(text)} for text in
-                        self.state.get() or ("[]", "[]"))
-        before = self._figures(dates, flags)
-        for row in rows:
-            values, value = (dates, row.order_date) if row.late is None else (flags, row.late)
-            values[value] = values.get(value, 0) + row.n
-            if not values[value]:
-                del values[value]
-        self.state.update((json.dumps(list(dates.items())), json.dumps(list(flags.items()))))
-        now = self._figures(dates, flags)
-        if now != before:
-            yield from (Row(order_date=figures[0], late=figures[1], n=n) for figures, n in ((before, -1), (now, 1)) if figures)
-
-    @staticmethod
-    def _figures(dates: dict, flags: dict) -> tuple | None:
-        return (min(dates), min(flags)) if dates and flags else None
-
-    def close(self) -> None:
-        pass
-
-
-def order_figures(staged: DataFrame) -> DataFrame:
-    """A stream of export lines as changes of orders: ``order_date``, ``late`` and
-    ``n``, 1 for figures that now hold and -1 for those that no longer do."""
-    step = lambda df, key, processor, schema: df.groupBy(key).transformWithState(processor, schema, "append", "none")
-    signals = step(line_facts(staged), "item", LatestLines(), SIGNAL)
-    known = step(signals, "key", KnownCustomers(), SIGNAL)
-    return step(known, "order_id", OrderRisk(), "order_date string, late bigint, n bigint")
-
-
-def add_up(changes: DataFrame) -> DataFrame:
-    """Orders and late orders per month that some changes amount to."""
-    return changes.groupBy(year_month(parse_order_ts("order_date")).alias("year_month")).agg(
+def _add_up(rows: DataFrame) -> DataFrame:
+    """One row for equal rows, with their counts added; none where nothing is left."""
+    return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi")
+
+
+def changed_lines(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """What new lines add to the stored ones and, as negative counts, replace:
+    of each item, the lines of its latest batch count."""
+    fresh = _add_up(fresh.withColumn("n", F.lit(1).cast("bigint")))
+    earlier = _add_up(_among(stored, fresh.select("item")))
+    lines = fresh.unionByName(earlier)
+    latest = lines.groupBy("item").agg(F.max(BATCH).alias("latest"))
+    now = lines.join(latest, "item").where(F.col(BATCH) == F.col("latest")).drop("latest")
+    return _add_up(now.unionByName(earlier.withColumn("n", -F.col("n"))))
+
+
+def changed_customers(lines: DataFrame) -> DataFrame:
+    return _add_up(lines.where("customer IS NOT NULL").select("customer", "n"))
+
+
+def changed_orders(lines: DataFrame) -> DataFrame:
+    nothing = F.lit(None)
+    headers = lines.where("order_id IS NOT NULL").select(
+        "order_id", "owner", "order_date", nothing.cast("bigint").alias("late"), "n")
+    shipments = lines.where("shipped IS NOT NULL").select(
+        F.col("shipped").alias("order_id"), nothing.cast("bigint").alias("owner"),
+        nothing.cast("string").alias("order_date"), "late", "n")
+    return _add_up(headers.unionByName(shipments))
+
+
+def order_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The smallest date text and late flag of every order that has both; dates
+    count while their customer has a complete line."""
+    known = _add_up(customers).select(F.col("customer").alias("owner"))
+    rows = _add_up(orders)
+    dates = _among(rows.where("late IS NULL"), known).groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    flags = rows.where("late IS NOT NULL").groupBy("order_id").agg(F.min("late").alias("late"))
+    return dates.join(flags, "order_id")
+
+
+def month_changes(spark: SparkSession, staged: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Add a micro-batch of export lines to the state under ``root``; returns the
+    orders and late orders that each month gains, or loses, by it."""
+    def stored(name: str) -> DataFrame:
+        schema = f"{LOGS[name]}, {MICRO} bigint"
+        if not batch_id:
+            return spark.createDataFrame([], LOGS[name])
+        return spark.read.schema(schema).parquet(f"{root}/{name}").where(F.col(MICRO) < batch_id).drop(MICRO)
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{root}/{name}/{MICRO}={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(LOGS[name]).parquet(path)
+
+    lines = add("lines", changed_lines(line_facts(staged), stored("lines")))
+    customers, orders = add("customers", changed_customers(lines)), add("orders", changed_orders(lines))
+    if not batch_id:
+        return _per_month(order_figures(orders, customers).withColumn("n", F.lit(1)))
+
+    # Orders are affected by their own lines and by customers that appear or vanish.
+    had = _add_up(_among(stored("customers"), customers.select("customer"))).withColumnRenamed("n", "had")
+    turned = customers.join(had, "customer", "left").where("had IS NULL OR had + n = 0")
+    waiting = _among(stored("orders"), turned.select(F.col("customer").alias("owner")))
+    affected = orders.select("order_id").union(waiting.select("order_id")).distinct()
+    before = _among(stored("orders"), affected)
+    after = before.unionByName(orders)
+    owners = after.select(F.col("owner").alias("customer")).distinct()
+    known = _among(stored("customers"), owners)
+    return _per_month(
+        order_figures(before, known).withColumn("n", F.lit(-1)).unionByName(
+            order_figures(after, known.unionByName(customers)).withColumn("n", F.lit(1))))
+
+
+def _per_month(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(year_month(parse_order_ts("order_date")).alias("year_month")).agg(
         F.sum(F.col("late") * F.col("n")).alias("late_orders"), F.sum("n").alias("total_orders"))

@@ -2,6 +2,7 @@
 batch by batch, and the per-batch quality counts."""
 
 import os
+import time
 
 import duckdb
 from pyspark.sql import functions as F
@@ -66,6 +67,21 @@ def test_figures_are_taken_back(spark, scratch):
         assert as_bag(found.collect()) == as_bag(expected.collect()), n
 
 
+def test_many_lines_arrive_at_once(spark, scratch):
+    # a line, order and customer per id, two months in turn, every fifth order late
+    n = F.col("n")
+    rows = export_frame(spark, [{}]).crossJoin(spark.range(200_000).withColumnRenamed("id", "n")).withColumns(
+        {c: n.cast("string") for c in ("order_item_id", "order_id", "customer_id", "order_customer_id")}
+        | {"late_delivery_risk": F.when(n % 5 == 0, "1").otherwise("0"),
+           "order_date": F.when(n % 2 == 0, "1/5/2017 9:00").otherwise("2/5/2017 9:00"),
+           BATCH: F.lit(1).cast("bigint"), "exported_at": F.lit(None).cast("timestamp_ntz")})
+    rows.drop("n").coalesce(1).write.parquet(f"{scratch}/landing/batch=1")
+    start = time.monotonic()
+    found = ST.stream_monthly_late_risk(spark, f"{scratch}/landing/*", f"{scratch}/monthly", base_path=f"{scratch}/landing")
+    assert as_bag(found.collect()) == [("2017-01", 20_000, 100_000, 0.2), ("2017-02", 20_000, 100_000, 0.2)]
+    assert time.monotonic() - start < 60
+
+
 def test_upsert_batch_by_batch_equals_all_at_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     export = read_order_export(spark, f"{folder}/order_export.parquet")

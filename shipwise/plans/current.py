@@ -25,6 +25,7 @@ from shipwise.operators import normalize as N
 from shipwise.operators.merge import drop_superseded, item_number, resent_items
 from shipwise.plans import load as L
 from shipwise.schemas import EXPORT_COLUMNS, TABLE_NAMES
+from shipwise.session import cut_lineage
 from shipwise.sources import warehouse as WH
 
 Tables = dict[str, DataFrame]
@@ -99,7 +100,8 @@ def current_tables(spark: SparkSession, versions: list[str], numbered: bool = Fa
     tables = _all_months(spark, versions)
     if numbered:
         tables["shipping"] = N.number_shipments(tables["shipping"])
-    return D.cascade_delete_orders(tables, _incomplete_months(spark, versions))
+    # three tables read the list, so it is made once
+    return D.remove_orders(tables, cut_lineage(D.incomplete_month_orders(tables["orders"], _incomplete_months(spark, versions))))
 
 
 def _incomplete_months(spark: SparkSession, versions: list[str]) -> DataFrame:
@@ -193,12 +195,13 @@ def changes_since(spark: SparkSession, versions: list[str]) -> DataFrame:
     # one row per month at most, so the lists are compared here
     was, now = [{r.ym for r in _incomplete_months(spark, v).select("ym").collect()} for v in (first, versions)]
     turned = spark.createDataFrame([(ym,) for ym in was ^ now], "ym string")
+    if was != now:
+        orders = cut_lineage(union([D.incomplete_month_orders(_all_months(spark, v)["orders"], turned).select("order_id")
+                                    for v in (first, versions)]).distinct())
     parts = []
     for name, key in KEYS.items():
         keys = [spark.read.parquet(*[f"{v}/changed/{name}" for v in later]).select(key)] if later else []
         if name in FACTS and was != now:
-            orders = union([D.incomplete_month_orders(_all_months(spark, v)["orders"], turned).select("order_id")
-                            for v in (first, versions)])
             by_order = orders.withColumnRenamed("order_id", "id" if name == "orders" else "order_id")
             keys += [t[name].join(by_order, by_order.columns, "left_semi").select(key) for t in (old, new)]
         keys = union(keys).distinct() if keys else old[name].select(key).limit(0)

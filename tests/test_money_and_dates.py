@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shipwise.functions import exact_sum, is_int_text, parse_order_ts, seconds_between
+from shipwise.functions import exact_sum, is_int_text, parse_order_ts, seconds_between, year_month
 from shipwise.operators import revenue as R
 from shipwise.operators.approx import approx_top_products_by_revenue
 from shipwise.operators.delivery import loss_making_orders_by_market
@@ -74,3 +74,11 @@ def test_a_line_break_is_no_part_of_a_date_or_number(spark):
     frame = spark.createDataFrame([("1/5/2017 9:00\n", "12\n"), ("1/5/2017 9:00", "12")], "d string, n string")
     found = frame.select(parse_order_ts("d").isNull(), is_int_text("n")).collect()
     assert [tuple(r) for r in found] == [(True, False), (False, True)]
+
+
+def test_a_date_text_is_read_once_for_its_month(spark):
+    rows = spark.createDataFrame([("12/31/2016 23:59",), ("2/29/2017",), ("1/1/0001",)], "t string")
+    months = rows.select(year_month(parse_order_ts("t")).alias("ym")).where("ym IS NULL OR ym != ''")
+    assert [r.ym for r in months.collect()] == ["2016-12", None, "0001-01"]
+    one = rows.select(year_month(parse_order_ts("t")).alias("ym"))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert one.count("rlike") + one.count("regexp_extract") == 1

@@ -59,10 +59,16 @@ def order_date_conflicts(staged: DataFrame) -> DataFrame:
 
 def duplicate_item_ids(staged: DataFrame) -> DataFrame:
     """Item ids on two or more staged rows, and how many distinct rows
-    (over all 53 columns, NULLs equal) they span."""
+    (over all 53 columns, NULLs equal) they span.
+
+    Rows are told apart by a SHA-256 of their values, each with its length, so
+    that 32 bytes a row are shuffled instead of its texts.
+    """
     rows = staged.where(not_blank("order_item_id"))
-    per_row = rows.groupBy(lenient_int("order_item_id").alias("item_id"), *EXPORT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"))
+    values = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in EXPORT_COLUMNS]
+    per_row = rows.groupBy(
+        lenient_int("order_item_id").alias("item_id"), F.unhex(F.sha2(F.concat(*values), 256)).alias("row")
+    ).agg(F.count(F.lit(1)).alias("copies"))
     per_id = per_row.groupBy("item_id").agg(
         F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
     return per_id.where(F.col("n_rows") >= 2).withColumn("conflicting", F.col("n_distinct") > 1)

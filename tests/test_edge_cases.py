@@ -10,7 +10,7 @@ from shipwise.operators import revenue as R
 from shipwise.plans.load import build_warehouse, first_built_tables
 from shipwise.sources.export import drop_header_rows
 from shipwise.schemas import HEADER_TEXT
-from tests.helpers import export_frame
+from tests.helpers import as_bag, export_frame
 
 
 def test_lenient_numbers(spark):
@@ -147,3 +147,15 @@ def test_no_months_flags_nothing(spark):
     typical = D.typical_items_per_order(stats)
     assert typical.count() == 0
     assert D.incomplete_months(stats, typical).count() == 0
+
+
+def test_repeated_ids_are_compared_without_shuffling_their_texts(spark):
+    same = {"order_item_id": "7", "customer_fname": "a", "customer_lname": "b"}
+    lines = [same, same, {**same, "order_item_id": "07"}, {"order_item_id": "8"}, {"order_item_id": "8"}, {"order_item_id": "9"}]
+    # equal when joined, but not column by column
+    lines += [{"order_item_id": "10", "customer_fname": a, "customer_lname": b} for a, b in (("ab", ""), ("", "ab"), ("ab", None))]
+    found = Q.duplicate_item_ids(export_frame(spark, lines))
+    assert as_bag(found.collect()) == as_bag([(7, 3, 2, True), (8, 2, 1, False), (10, 3, 3, True)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("days_for_shipping_real" in line for line in exchanges)

@@ -113,6 +113,15 @@ def test_other_settings_change_no_stored_result(spark, scratch):
     assert (found[0.2].n_test, found[0.5].n_test) == (24, 60) and before[0] == [(norm(found[0.2].accuracy), 24)]
 
 
+def test_compared_settings_share_their_features(spark, scratch, monkeypatch):
+    lines = [{"order_item_id": str(i), "order_id": str(i), "late_delivery_risk": str(i % 2)} for i in range(40)]
+    export_frame(spark, lines).write.parquet(f"{scratch}/order_export.parquet")
+    joined, features = [], M.late_delivery_features
+    monkeypatch.setattr(M, "late_delivery_features", lambda t: joined.append(1) or features(t))
+    found = jobs.compare_classifier_settings(spark, scratch, [{"seed": 1}, {"seed": 2}])
+    assert found.count() == 2 and len(joined) == 1
+
+
 def test_combinations_give_the_scaling_of_all_lines(spark):
     rows = [([float(i % 3), 0.1], i % 2) for i in range(60)]
     train = spark.createDataFrame(rows, "features array<double>, label long")

@@ -79,7 +79,7 @@ def _all_months(spark: SparkSession, versions: list[str]) -> Tables:
     """The tables of some versions, a full load and its successors, with the
     orders of every month."""
     first, *later = versions
-    tables = WH.read_tables(spark, first) | WH.read_tables(spark, f"{first}/{L.STAGE}", FACTS)
+    tables = WH.read_tables(spark, first) | L.facts_of_all_months(spark, first)
     tables["shipping"] = tables["shipping"].drop("id")
     for name, key in KEYS.items() if later else ():
         changes = spark.read.parquet(*[f"{v}/changed/{name}" for v in later])

@@ -4,10 +4,10 @@ same input write the same tables."""
 
 import os
 
-from shipwise.plans.load import load_order_export
+from shipwise.plans.load import facts_of_all_months, load_order_export, write_warehouse
 from shipwise.sources import warehouse as WH
 from shipwise.sources.export import read_order_export
-from tests.helpers import as_bag
+from tests.helpers import as_bag, export_frame
 
 
 def test_stopped_load_leaves_previous_tables(spark, data_root, scratch):
@@ -38,3 +38,12 @@ def test_written_tables_have_declared_columns(spark, data_root):
     for name, schema in TABLE_SCHEMAS.items():
         got = [(f.name, f.dataType.simpleString()) for f in t[name].schema.fields]
         assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
+
+
+def test_lines_are_stored_once_before_the_month_removal(spark, scratch):
+    lines = [{"order_item_id": i, "sales": sales} for i, sales in (("1", "1"), ("2", "1"), ("2", "2"), ("3", "1"), ("3", "1"))]
+    write_warehouse(spark, export_frame(spark, lines), scratch)
+    assert set(os.listdir(f"{scratch}/_stage")) == {"orders", "item_id_groups", "shipping"}
+    assert sorted(r.id for r in facts_of_all_months(spark, scratch)["order_items"].collect()) == [1, 3]
+    conflicts = spark.read.parquet(f"{scratch}/_reports/conflicting_item_ids")
+    assert [tuple(r) for r in conflicts.collect()] == [(2, 2)]

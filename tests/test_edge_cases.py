@@ -19,6 +19,13 @@ def test_lenient_numbers(spark):
     assert got == [(3, 3.9), (12, 12.0), (0, 0.0), (0, 0.0), (None, None), (4, 4.0), (-2, -2.0), (933, 933.0)]
 
 
+def test_texts_that_a_plain_cast_reads_otherwise(spark):
+    texts = {"\t5": (0, 0.0), "\x7f5": (0, 0.0), "5\t": (5, 5.0), "0x1p3": (0, 0.0), "-0X1P3": (0, -0.0), "-Infinity": (0, 0.0),
+             "+NaN": (0, 0.0), "2.5f": (2, 2.5), "-.5": (0, -0.5), "1e2": (1, 100.0), "9223372036854775808": (0, 2.0**63)}
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert {r.x: (r.i, r.r) for r in df.select("x", lenient_int("x").alias("i"), lenient_real("x").alias("r")).collect()} == texts
+
+
 def test_order_dates(spark):
     texts = ["1/5/2017 9:00", "12/31/2016", "2/30/2016", "2017-01-05 09:00", "unknown", "1/5/2017 24:00", None,
              "01/05/2017 09:05", "1/5/2017 9:5", "1/5/17 9:00", "2/29/2016 23:59"]

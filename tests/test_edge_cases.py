@@ -26,6 +26,15 @@ def test_texts_that_a_plain_cast_reads_otherwise(spark):
     assert {r.x: (r.i, r.r) for r in df.select("x", lenient_int("x").alias("i"), lenient_real("x").alias("r")).collect()} == texts
 
 
+def test_repeated_lines_collapse_before_any_sort(spark):
+    staged = export_frame(spark, [{"order_item_id": str(i)} for i in range(3)])
+    customers = N.build_customers(staged)
+    for table in (customers, N.build_products(staged), N.build_departments(staged), N.build_orders(staged, customers)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert [line for line in plan.splitlines() if "Aggregate(" in line][-1].lstrip(" +-:").startswith("HashAggregate")
+        assert table.count() == 1
+
+
 def test_order_dates(spark):
     texts = ["1/5/2017 9:00", "12/31/2016", "2/30/2016", "2017-01-05 09:00", "unknown", "1/5/2017 24:00", None,
              "01/05/2017 09:05", "1/5/2017 9:5", "1/5/17 9:00", "2/29/2016 23:59"]

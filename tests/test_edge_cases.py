@@ -175,3 +175,32 @@ def test_repeated_ids_are_compared_without_shuffling_their_texts(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchanges and not any("days_for_shipping_real" in line for line in exchanges)
+
+
+def test_lines_of_an_item_are_compared_without_sorting(spark):
+    values = N.ITEM_COLUMNS[2:]
+    line = lambda i, **changed: (i, 1, *[changed.get(c, 1) for c in values])
+    rows = [line(1), line(2), line(2), line(3), line(3, sales=2), line(4), line(4, discount=None),
+            line(5, discount=None), line(5, sales=None), line(6, discount=None), line(6, discount=None)]
+    items = spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in N.ITEM_COLUMNS))
+    groups = N.item_id_groups(items)
+    found = {r.id: (r.n_rows, r.conflicting) for r in groups.collect()}
+    assert found == {1: (1, False), 2: (2, False), 3: (2, True), 4: (2, True), 5: (2, True), 6: (2, False)}
+    assert {tuple(r) for r in N.resolve_order_items(None, groups).collect()} == {line(1), line(2), line(6, discount=None)}
+    assert "SortAggregate" not in groups._jdf.queryExecution().toString()
+
+
+def test_catalog_rows_hold_what_their_builders_need(spark):
+    lines = [{"order_item_id": str(i), "product_card_id": str(i % 3), "category_name": name, "product_price": price}
+             for i, (name, price) in enumerate([("b", "2"), ("a", "1"), ("", "-1"), (None, "3"), ("a", ""), ("c", "x")] * 5)]
+    staged = export_frame(spark, lines)
+    catalog = N.catalog_rows(staged)
+    assert catalog.count() == 6
+    for build in (N.build_categories, N.build_departments, N.build_products):
+        assert as_bag(build(catalog).collect()) == as_bag(build(staged).collect())
+
+
+def test_a_stored_month_is_not_read_from_the_date_again(spark):
+    orders = spark.createDataFrame([(1, "1/5/2015 0:00", "2016-02"), (2, "1/5/2015 0:00", None)], "id bigint, order_date string, ym string")
+    assert [tuple(r) for r in D.order_months(orders).collect()] == [(1, "2016-02"), (2, None)]
+    assert [r.ym for r in D.order_months(orders.drop("ym")).collect()] == ["2015-01"] * 2

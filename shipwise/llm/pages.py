@@ -1,11 +1,13 @@
 """Main text of web pages.
 
-Markup that names its role decides first: navigation, notices, adverts, forms
-and the like go, and an article or main element is the text.  Pages without
-one are compared with the other pages of their host: the suffixes of their
-word streams are grouped by their first words, and where suffixes of several
-distinct pages begin with the same words, that run is boilerplate.  What no run
-covers is the page's text.
+Markup that names its role goes first: navigation, notices, adverts, forms and
+the like.  What stays is compared with the other pages of the host:
+
+* Where an article or main element marks the text, blocks that nearly all of
+  the host's articles repeat are notices without a name, and go as a whole.
+* Elsewhere, the suffixes of the word streams are grouped by their first words.
+  Runs that several distinct pages repeat are boilerplate, and what no run
+  covers is the page's text.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipwise.llm.frames import small_side
 from shipwise.session import cut_lineage
 
 # Elements that don't end the block of text around them.
@@ -70,6 +73,9 @@ NAME_PARTS = frozenset(
 
 # Runs of this many words on this many distinct pages of a host are boilerplate.
 RUN_WORDS, RUN_PAGES = 8, 3
+# Blocks of an article are notices if this share of the host's distinct articles
+# repeats them, and this many at least.  Quotes and copied passages are rarer.
+NOTICE_SHARE, NOTICE_PAGES = 0.9, 10
 
 
 def _is_named(names: list[set[str]], listed: frozenset[str]) -> bool:
@@ -238,9 +244,31 @@ def page_blocks(html: str) -> list[str]:
     return reader.text_blocks()
 
 
+def block_key(block: str) -> int | None:
+    """A hash of a whole block.  Blocks of fewer words than a run, such as the
+    headings that a host's articles share, have none."""
+    return xxhash.xxh3_64_intdigest(block) - 2**63 if block.count(" ") >= RUN_WORDS - 1 else None
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def block_keys(html: pa.Array) -> pa.Array:
+    pages = ({block_key(block): None for block in page_blocks(page or "")} for page in html.to_pylist())
+    return pa.array([[key for key in page if key is not None] for page in pages], pa.list_(pa.int64()))
+
+
+def without_notices(blocks: list[str], notices: set[int]) -> list[str]:
+    """The blocks that are no notices.  Where notices would be the larger part,
+    the host's pages are versions of one article, and all blocks stay."""
+    kept = [block for block in blocks if block_key(block) not in notices]
+    return kept if 2 * sum(map(len, kept)) >= sum(map(len, blocks)) else blocks
+
+
 @F.arrow_udf(T.StringType())
-def article_text(html: pa.Array) -> pa.Array:
-    return pa.array(["\n".join(page_blocks(page or "")) for page in html.to_pylist()], pa.string())
+def article_text(html: pa.Array, notices: pa.Array) -> pa.Array:
+    return pa.array([
+        "\n".join(without_notices(page_blocks(page or ""), set(keys or ())))
+        for page, keys in zip(html.to_pylist(), notices.to_pylist())
+    ], pa.string())
 
 
 def run_keys(block: str) -> list[int]:
@@ -283,6 +311,34 @@ def unique_runs(block: str, repeated: set[int]) -> str:
     return " ".join(word for word, kept in zip(words, keep) if kept)
 
 
+def _host() -> Column:
+    return F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
+
+
+def host_notices(pages: DataFrame) -> DataFrame:
+    """Keys of the notices in each host's articles: ``host, notices`` (an array).
+
+    Articles with the same blocks count as one.  At most (blocks per article) /
+    ``NOTICE_SHARE`` blocks of a host can be notices, so the arrays stay short
+    however many pages a host has.
+    """
+    articles = cut_lineage(pages.select(_host().alias("host"), block_keys("html").alias("keys")).distinct())
+    totals = articles.groupBy("host").agg(F.count(F.lit(1)).alias("total")).where(F.col("total") >= NOTICE_PAGES)
+    repeated = (
+        articles.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= NOTICE_PAGES)
+    )
+    notices = repeated.join(totals, "host").where(F.col("n") >= F.col("total") * NOTICE_SHARE)
+    return notices.groupBy("host").agg(F.collect_list("key").alias("notices"))
+
+
+def article_by_comparison(pages: DataFrame) -> DataFrame:
+    """``page_id, url, text`` of pages that mark their article."""
+    notices = small_side(host_notices(pages))
+    read = pages.select("page_id", "url", "html", _host().alias("host")).join(notices, "host", "left")
+    return read.select("page_id", "url", article_text("html", "notices").alias("text"))
+
+
 def text_by_comparison(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of pages that don't mark their article.
 
@@ -297,8 +353,7 @@ def text_by_comparison(pages: DataFrame) -> DataFrame:
     read = cut_lineage(
         pages.select(F.monotonically_increasing_id().alias("row_id"), "page_id", "url", "html").mapInArrow(_read_blocks, schema)
     )
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    suffixes = read.select("row_id", host.alias("host"), "content", F.explode("keys").alias("key"))
+    suffixes = read.select("row_id", _host().alias("host"), "content", F.explode("keys").alias("key"))
     repeated = (
         suffixes.select("host", "key", "content").distinct().groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= RUN_PAGES).drop("n")
@@ -315,6 +370,5 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     text; rows are kept as they are, repeated ones too.
     """
     marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]"), F.lit(True))
-    read = pages.where(marked).select("page_id", "url", article_text("html").alias("text"))
-    texts = read.unionByName(text_by_comparison(pages.where(~marked)))
+    texts = article_by_comparison(pages.where(marked)).unionByName(text_by_comparison(pages.where(~marked)))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

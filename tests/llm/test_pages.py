@@ -49,6 +49,22 @@ def test_pages_without_article_markup_lose_what_their_host_repeats(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_articles_lose_blocks_that_nearly_all_of_their_host_repeat(spark):
+    notice = "all texts on this site are free to read for everyone"
+    own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(20)]
+    page = lambda *blocks: "<article>" + "".join(f"<p>{b}" for b in blocks) + "</article>"
+    rows = [(i, "http://all.example/", page("Ingredients", text, notice)) for i, text in enumerate(own[:19])]
+    rows += [(19, "http://all.example/", page("Ingredients", own[19]))]
+    rows += [(100 + i, "http://half.example/", page(text, *[notice] * (i % 2))) for i, text in enumerate(own)]
+    rows += [(200 + i, "http://few.example/", page(text, notice)) for i, text in enumerate(own[:9])]
+    rows += [(300 + i, "http://copies.example/", page(own[0], notice)) for i in range(20)]
+    rows += [(400 + i, "http://versions.example/", page(own[0], f"version {i} of this text with a line of its own")) for i in range(20)]
+    expected = {i: f"Ingredients\n{text}" for i, text in enumerate(own)}
+    expected |= {i: "\n".join(html[12:-10].split("<p>")) for i, _, html in rows if i >= 100}
+    found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == expected and len(found) == len(rows)
+
+
 def test_runs_are_cut_word_by_word():
     common = "a b c d e f g h i"
     assert unique_runs(f"x y {common} z", set(run_keys(common))) == "x y z"
